@@ -101,5 +101,17 @@ class VersionedTable:
         return txn
 
 
+    def new_path(self, name: str) -> str:
+        """A fresh folder for something written outside `commit` (a saved model)."""
+        return f"{self.root}/data/{uuid.uuid4().hex}/{_safe(name)}"
+
+    def register(self, part: str, path: str, fmt: str, tag: str | None = None) -> None:
+        """Commit a folder that was already written completely (e.g. by an ML writer)."""
+        seq = time.time_ns()
+        txn = uuid.uuid4().hex
+        log_df = self.spark.createDataFrame([(seq, txn, part, path, fmt, tag)], LOG_SCHEMA).coalesce(1)
+        log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+
+
 def _safe(name: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_=" else "_" for ch in str(name))
