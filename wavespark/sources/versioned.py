@@ -56,7 +56,7 @@ class VersionedTable:
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
@@ -101,6 +101,21 @@ class VersionedTable:
         return txn
 
 
+    def commit_partitioned(self, df: DataFrame, column: str, values: list, tag: str | None = None) -> str:
+        """Write df partitioned by `column` in one job and commit each listed value as its own part.
+
+        Parts not listed keep their earlier version; all listed parts switch together.
+        """
+        txn = uuid.uuid4().hex
+        path = f"{self.root}/data/{txn}"
+        df.write.partitionBy(column).parquet(path)
+        seq = time.time_ns()
+        rows = [(seq, txn, str(v), f"{path}/{column}={v}", "parquet", tag) for v in values]
+        if not rows:
+            rows = [(seq, txn, "_empty", path, "parquet", tag)]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+        return txn
+
     def new_path(self, name: str) -> str:
         """A fresh folder for something written outside `commit` (a saved model)."""
         return f"{self.root}/data/{uuid.uuid4().hex}/{_safe(name)}"
