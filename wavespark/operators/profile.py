@@ -82,8 +82,15 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of the string columns (relative std. error `rsd`)."""
+    """HyperLogLog++ distinct counts of the string columns (relative std. error `rsd`).
+
+    The columns are unpivoted and sketched per column name, so there is one
+    sketch buffer per group instead of one very wide buffer for all columns.
+    """
     cols = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    entries = [(c, [F.col(f"_d{i}").alias("approx_distinct")]) for i, c in enumerate(cols)]
-    return _unpivot_row(wide, [], entries)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    counted = df.select(F.explode(pairs).alias("_p")).groupBy("_p.column_name").agg(
+        F.approx_count_distinct("_p.value", rsd).alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counted, "column_name", "left").select("column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct"))
