@@ -9,13 +9,22 @@ def _plan(df) -> str:
 
 
 def test_harmonize_and_clean_have_no_shuffle_and_no_python(spark, data_root):
+    from wavespark.operators.clean import clean_responses
+    from wavespark.operators.harmonize import harmonize_waves
+
     root = f"{data_root}/sf0.001"
-    for df in (I.harmonized(spark, root), I.cleaned(spark, root)):
+    h = harmonize_waves(I.waves(spark, root))
+    for df in (h, clean_responses(h, I.rules(spark, root, "company_size"))):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_small_inputs_are_spread_over_all_cores(spark, data_root):
+    h = I.harmonized(spark, f"{data_root}/sf0.001")
+    assert h.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_filters_on_answers_reach_the_scan_and_prune_waves(spark, data_root):
     from pyspark.sql import functions as F
 
@@ -25,9 +34,11 @@ def test_filters_on_answers_reach_the_scan_and_prune_waves(spark, data_root):
     assert plan.count("FileScan parquet") == 1
 
 
-def test_outlier_filter_runs_in_the_scan_stage(spark, data_root):
-    plan = _plan(survey.drop_outliers(spark, f"{data_root}/sf0.001"))
-    assert "Exchange" not in plan and "Filter" in plan
+def test_outlier_filter_sits_directly_on_each_scan(spark, data_root):
+    lines = _plan(survey.drop_outliers(spark, f"{data_root}/sf0.001")).split("\n")
+    filters = [i for i, line in enumerate(lines) if "+- Filter" in line]
+    assert len(filters) == 3
+    assert all("FileScan parquet" in lines[i + 1] for i in filters)
 
 
 def test_columns_are_pruned_at_the_scan(spark, data_root):

@@ -18,7 +18,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A signed whole number, as accepted for integer columns of uploaded files.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-_DAY_FIRST_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+_DAY_FIRST_DATE = r"^[0-9]{2}[./][0-9]{2}[./][0-9]{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,9 +49,15 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def day_first_date(raw: Column | str) -> Column:
-    """First 10 characters, '/' turned into '.', read strictly as dd.MM.yyyy (else NULL)."""
-    t = F.translate(F.substring(_col(raw), 1, 10), "/", ".")
-    return F.when(t.rlike(_DAY_FIRST_DATE), F.try_to_date(t, "dd.MM.yyyy"))
+    """First 10 characters, '/' read as '.', parsed strictly as dd.MM.yyyy (else NULL).
+
+    Day and month must have two digits and form a real calendar date. The
+    parts are reordered to ISO text and cast, which validates the calendar
+    without a per-row date formatter.
+    """
+    t = F.substring(_col(raw), 1, 10)
+    iso = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2))
+    return F.when(t.rlike(_DAY_FIRST_DATE), iso.try_cast("date"))
 
 
 def _event_parts(raw: Column, sep: str) -> tuple[Column, list[Column]]:

@@ -8,7 +8,7 @@ from wavespark.functions.recode import load_rules
 from wavespark.operators.clean import clean_columns, clean_responses
 from wavespark.operators.features import prepare_model_table
 from wavespark.operators.harmonize import harmonize_waves
-from wavespark.sources.tables import read_table, read_waves
+from wavespark.sources.tables import read_table, read_waves, spread_small_input
 
 YEARS = (2018, 2019, 2020)
 
@@ -26,7 +26,7 @@ def rules(spark: SparkSession, root: str, field: str, mode: str = "whole") -> li
 
 
 def harmonized(spark: SparkSession, root: str, years=YEARS) -> DataFrame:
-    return harmonize_waves(waves(spark, root, years))
+    return spread_small_input(harmonize_waves(waves(spark, root, years)))
 
 
 def cleaned(spark: SparkSession, root: str, keep_raw: bool = False, years=YEARS) -> DataFrame:

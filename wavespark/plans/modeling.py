@@ -40,9 +40,19 @@ class FittedTask:
     stages: PipelineModel  # fitted feature stages
     features: DataFrame  # rows whose categories are indexed, with features and scaled_features
 
+    def release(self) -> None:
+        self.features.unpersist()
+        self.rows.unpersist()
+
 
 def fit_task(spark: SparkSession, root: str, spec: FE.FeatureSpec) -> FittedTask:
-    rows = split_model_table(spark, root)
+    """Fit a task's feature stages on its training rows and build features for all rows.
+
+    The model rows are read several times while fitting (fill values, category
+    counts, scales), so they are persisted once instead of re-running the
+    cleaning from the raw scans on every pass.
+    """
+    rows = split_model_table(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     stages = FE.fit_feature_stages(_train(rows), spec)
     feats = stages.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     return FittedTask(rows, stages, feats)
@@ -89,22 +99,29 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     return FE.one_hot_vectors(string_index(spark, root))
 
 
+def features_of(spark: SparkSession, root: str, spec: FE.FeatureSpec) -> DataFrame:
+    """Fit the stages, release the fitting caches, and return the features as a lazy plan."""
+    t = fit_task(spark, root, spec)
+    t.release()
+    return t.stages.transform(split_model_table(spark, root))
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The pay tasks' feature vector of every modelling row with indexed categories."""
-    t = fit_task(spark, root, FE.PAY_FEATURES)
-    return t.features.select(*KEYS, vector_to_array("features").alias("features"))
+    feats = features_of(spark, root, FE.PAY_FEATURES)
+    return feats.select(*KEYS, vector_to_array("features").alias("features"))
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     """Features divided by their training standard deviation (no centring)."""
-    t = fit_task(spark, root, FE.PAY_FEATURES)
-    return t.features.select(*KEYS, vector_to_array("scaled_features").alias("scaled_features"))
+    feats = features_of(spark, root, FE.PAY_FEATURES)
+    return feats.select(*KEYS, vector_to_array("scaled_features").alias("scaled_features"))
 
 
 def gender_features(spark: SparkSession, root: str) -> DataFrame:
     """The gender task's raw and scaled features (gender itself is never a feature)."""
-    t = fit_task(spark, root, FE.GENDER_FEATURES)
-    return t.features.select(
+    feats = features_of(spark, root, FE.GENDER_FEATURES)
+    return feats.select(
         *KEYS, vector_to_array("features").alias("features"), vector_to_array("scaled_features").alias("scaled_features")
     )
 
@@ -151,7 +168,7 @@ def _classifier_report(spark: SparkSession, t: FittedTask, tree, label: str, wit
         out = spark.createDataFrame([(n_train, n_test, n_scored, auc)], "n_train bigint, n_test bigint, n_scored bigint, auc double")
     else:
         out = spark.createDataFrame([(n_train, n_scored, auc)], "n_train bigint, n_scored bigint, auc double")
-    t.features.unpersist()
+    t.release()
     return out
 
 
@@ -171,13 +188,18 @@ def gender_classifier(spark: SparkSession, root: str) -> DataFrame:
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     """The high-pay tree's probability and prediction for every held-out test row."""
     t, tree = fit_high_pay(spark, root, save=False)
-    scored = MO.positive_probability(tree.transform(t.features.where(F.col("split") == "test")))
+    t.release()
+    test = t.stages.transform(split_model_table(spark, root).where(F.col("split") == "test"))
+    scored = MO.positive_probability(tree.transform(test))
     return scored.select("response_id", "received_at", F.col("p1").alias("probability"), F.col("pred1").alias("prediction"))
 
 
-def _split_metrics(preds: DataFrame, label: str) -> DataFrame:
-    m = MO.regression_metrics(preds, "prediction", label, by=["split"])
-    return m.select("split", "n", "rmse", "r2")
+def _split_metrics(spark: SparkSession, t: FittedTask, model, label: str) -> DataFrame:
+    """Per-split n, rmse and r2 of a fitted model; computed now, then the caches are released."""
+    m = MO.regression_metrics(model.transform(t.features), "prediction", label, by=["split"])
+    rows = m.select("split", "n", "rmse", "r2").collect()
+    t.release()
+    return spark.createDataFrame(rows, "split string, n bigint, rmse double, r2 double")
 
 
 def _feature_names(stages: PipelineModel, spec: FE.FeatureSpec) -> list[str]:
@@ -197,14 +219,14 @@ def pay_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     coef = [(n, float(v)) for n, v in zip(names, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
     registry = model_registry(spark, root)
     registry.commit({"pay_elastic_net_coefficients": spark.createDataFrame(coef, "term string, value double").coalesce(1)})
-    return _split_metrics(lr.transform(t.features), "total_comp")
+    return _split_metrics(spark, t, lr, "total_comp")
 
 
 def pay_tree_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Depth-5 regression tree of total pay; RMSE and R2 on training and test rows."""
     t = fit_task(spark, root, FE.PAY_FEATURES)
     tree = MO.tree_regressor("total_comp", 5).fit(_train(t.features))
-    return _split_metrics(tree.transform(t.features), "total_comp")
+    return _split_metrics(spark, t, tree, "total_comp")
 
 
 # ---------------------------------------------------------------- metrics on fixed scores

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wavespark.operators.clean import CLEAN_COLUMNS
+from wavespark.operators.clean import CLEAN_COLUMNS, clean_responses
 from wavespark.operators.harmonize import UNIFIED_COLUMNS, harmonize_waves
 from wavespark.plans import inputs as I
-from wavespark.sources.csv_io import CSV_OPTIONS, read_csv, write_csv
-from wavespark.sources.versioned import Part, VersionedTable
+from wavespark.sources.csv_io import read_csv, write_csv
+from wavespark.sources.versioned import VersionedTable
 from wavespark.sources.workspace import job_dir, run_dir
 
 _TYPES = {
@@ -46,11 +46,17 @@ def export_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_cleaned(spark: SparkSession, waves: dict[int, DataFrame], size_rules, target: VersionedTable) -> DataFrame:
-    """Clean the waves and publish the table and its CSV export in one commit."""
-    from wavespark.operators.clean import clean_responses
+    """Clean the waves and publish the table and its CSV export in one commit.
 
+    The cleaning runs once: the CSV is written from the just-written parquet
+    table, and both become visible together when the commit is appended.
+    """
     cleaned = clean_responses(harmonize_waves(waves), size_rules).select(*CLEAN_COLUMNS)
-    target.commit({"table": Part(cleaned), "csv": Part(cleaned, "csv", dict(CSV_OPTIONS))})
+    table_path = target.new_path("table")
+    cleaned.write.parquet(table_path)
+    csv_path = target.new_path("csv")
+    write_csv(spark.read.schema(CLEAN_SCHEMA).parquet(table_path), csv_path)
+    target.register_many({"table": (table_path, "parquet"), "csv": (csv_path, "csv")})
     return target.read(CLEAN_SCHEMA, parts=["table"])
 
 

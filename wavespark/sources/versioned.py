@@ -122,9 +122,14 @@ class VersionedTable:
 
     def register(self, part: str, path: str, fmt: str, tag: str | None = None) -> None:
         """Commit a folder that was already written completely (e.g. by an ML writer)."""
+        self.register_many({part: (path, fmt)}, tag)
+
+    def register_many(self, parts: dict[str, tuple[str, str]], tag: str | None = None) -> None:
+        """Commit several completely written folders together: part -> (path, format)."""
         seq = time.time_ns()
         txn = uuid.uuid4().hex
-        log_df = self.spark.createDataFrame([(seq, txn, part, path, fmt, tag)], LOG_SCHEMA).coalesce(1)
+        rows = [(seq, txn, part, path, fmt, tag) for part, (path, fmt) in parts.items()]
+        log_df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
         log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
 
 
