@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 def latest_versions(
     df: DataFrame,
-    key: str = "response_id",
+    key: str | list[str] = "response_id",
     version: str | Column = "received_at",
     count_versions: str | None = "versions",
 ) -> DataFrame:
     """One row per key: the row with the greatest `version` (ties must be identical rows)."""
+    keys = [key] if isinstance(key, str) else list(key)
     order = F.col(version) if isinstance(version, str) else version
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c not in keys]
     aggs = [F.max_by(F.struct(*others), order).alias("_latest")]
     if count_versions:
         aggs.append(F.count_distinct(order).alias(count_versions))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in others]
+    out = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in others]
     if count_versions:
         cols.append(F.col(count_versions))
     return out.select(*cols)

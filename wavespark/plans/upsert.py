@@ -37,14 +37,18 @@ def merge_newest(
     """Upsert `batch` (rows of `schema`) into `table`; returns False when `tag` was already merged."""
     if tag is not None and table.has_tag(tag):
         return False
-    cand = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(BUCKET, bucket_of(key, n_buckets))
-    cand = cand.persist()
+    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(BUCKET, bucket_of(key, n_buckets))
+    # Newest row per key within the batch first: combined map-side, so a key with a huge group of
+    # copies never reaches one task whole. Afterwards each key has at most two candidates.
+    cand = latest_versions(rows, [BUCKET, key], order(), count_versions=None).persist()
     try:
         touched = sorted(r[0] for r in cand.select(BUCKET).distinct().collect())
-        current = table.read(schema, parts=[str(b) for b in touched])
-        both = current.unionByName(cand.drop(BUCKET))
-        merged = latest_versions(both, key, order(), count_versions=None).select(*schema.fieldNames())
-        table.commit_partitioned(merged.withColumn(BUCKET, bucket_of(key, n_buckets)), BUCKET, touched, tag)
+        current = table.read(schema, parts=[str(b) for b in touched]).withColumn(BUCKET, bucket_of(key, n_buckets))
+        # Clustered by bucket: the final newest-per-key needs no further shuffle and
+        # every bucket is written by a single task, as one file.
+        both = current.unionByName(cand.select(*schema.fieldNames(), BUCKET)).repartition(max(len(touched), 1), BUCKET)
+        merged = latest_versions(both, [BUCKET, key], order(), count_versions=None)
+        table.commit_partitioned(merged.select(*schema.fieldNames(), BUCKET), BUCKET, touched, tag)
     finally:
         cand.unpersist()
     return True

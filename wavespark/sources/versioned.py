@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -49,30 +48,58 @@ class Part:
 
 
 class VersionedTable:
+    """A versioned table with one writer at a time.
+
+    The commit log is read once per object and then extended by this object's
+    own commits, so a long-running writer (a stream) does not re-list the log
+    for every micro-batch. Readers that must see other writers' commits create
+    a fresh object.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[tuple] | None = None
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.createDataFrame(self._log_entries(), LOG_SCHEMA)
+
+    def _log_entries(self) -> list[tuple]:
+        if self._entries is None:
+            try:
+                df = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
+                self._entries = [tuple(r) for r in df.collect()]
+            except AnalysisException:
+                self._entries = []
+        return self._entries
+
+    def _current(self) -> dict[str, tuple]:
+        newest: dict[str, tuple] = {}
+        for seq, txn, part, path, fmt, tag in self._log_entries():
+            if part not in newest or (seq, txn) > newest[part][:2]:
+                newest[part] = (seq, txn, path, fmt)
+        return newest
 
     def current(self) -> DataFrame:
         """(part, path, fmt, seq) of the newest commit of every part."""
-        newest = F.max_by(F.struct("path", "fmt", "seq"), "seq")
-        return self.log().groupBy("part").agg(newest.alias("c")).select("part", "c.path", "c.fmt", "c.seq")
+        rows = [(part, path, fmt, seq) for part, (seq, _txn, path, fmt) in sorted(self._current().items())]
+        return self.spark.createDataFrame(rows, "part string, path string, fmt string, seq bigint")
 
     def has_tag(self, tag: str) -> bool:
-        return self.log().where(F.col("tag") == tag).limit(1).count() > 0
+        return any(e[5] == tag for e in self._log_entries())
 
     def paths(self, parts: list[str] | None = None) -> dict[str, str]:
-        cur = self.current()
-        if parts is not None:
-            cur = cur.where(F.col("part").isin(list(parts)))
-        return {r["part"]: r["path"] for r in cur.collect()}
+        cur = self._current()
+        wanted = cur.keys() if parts is None else [p for p in parts if p in cur]
+        return {p: cur[p][2] for p in wanted if p != "_empty"}
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        seq = rows[0][0]
+        txn = rows[0][1]
+        log_df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+        log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+        self._log_entries().extend(rows)
 
     # -- read / write ----------------------------------------------------
     def read(self, schema: T.StructType, parts: list[str] | None = None, fmt: str = "parquet", **options) -> DataFrame:
@@ -95,9 +122,7 @@ class VersionedTable:
             writer.save(path)
             entries.append((name, path, part.fmt))
         seq = time.time_ns()
-        rows = [(seq, txn, name, path, fmt, tag) for name, path, fmt in entries]
-        log_df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+        self._append_log([(seq, txn, name, path, fmt, tag) for name, path, fmt in entries])
         return txn
 
 
@@ -113,7 +138,7 @@ class VersionedTable:
         rows = [(seq, txn, str(v), f"{path}/{column}={v}", "parquet", tag) for v in values]
         if not rows:
             rows = [(seq, txn, "_empty", path, "parquet", tag)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+        self._append_log(rows)
         return txn
 
     def new_path(self, name: str) -> str:
@@ -128,9 +153,7 @@ class VersionedTable:
         """Commit several completely written folders together: part -> (path, format)."""
         seq = time.time_ns()
         txn = uuid.uuid4().hex
-        rows = [(seq, txn, part, path, fmt, tag) for part, (path, fmt) in parts.items()]
-        log_df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
+        self._append_log([(seq, txn, part, path, fmt, tag) for part, (path, fmt) in parts.items()])
 
 
 def _safe(name: str) -> str:
