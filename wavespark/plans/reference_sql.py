@@ -425,3 +425,49 @@ FROM model"""
 FROM model WHERE total_comp_prev IS NOT NULL"""
     ),
 }
+
+
+def _feature_sql(numeric: list[str], fill: str, fill_columns: list[str]) -> str:
+    """Feature vectors (one-hot of level, size, type, then the numeric tail) for indexed rows."""
+    agg = "avg({c})" if fill == "mean" else "quantile_disc({c}, 0.5)"
+    fills = ", ".join(agg.format(c=f"CAST({c} AS DOUBLE)") + f" AS f_{c}" for c in fill_columns)
+    tail = ", ".join(
+        f"coalesce(CAST(s.{c} AS DOUBLE), f.f_{c})" if c in fill_columns else f"CAST(s.{c} AS DOUBLE)" for c in numeric
+    )
+    return f"""idx AS ({_STRING_INDEX}),
+kk AS (SELECT column_name, count(*) AS k FROM idx GROUP BY column_name),
+oh AS (
+  SELECT i.column_name, i.value,
+         CAST(list_transform(range(CAST(kk.k - 1 AS BIGINT)), lambda j: CASE WHEN j = i.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS vec
+  FROM idx i JOIN kk USING (column_name)
+),
+fills AS (SELECT {fills} FROM split WHERE bucket < 80),
+feat AS (
+  SELECT s.response_id, s.received_at, CASE WHEN s.bucket < 80 THEN 'train' ELSE 'test' END AS split,
+         list_concat(list_concat(list_concat(l.vec, cs.vec), ct.vec), CAST([{tail}] AS DOUBLE[])) AS features
+  FROM split s
+  JOIN oh l ON l.column_name = 'level' AND l.value = s.level
+  JOIN oh cs ON cs.column_name = 'company_size' AND cs.value = s.company_size
+  JOIN oh ct ON ct.column_name = 'company_type' AND ct.value = s.company_type
+  CROSS JOIN fills f
+),
+pos AS (SELECT split, unnest(range(len(features))) AS i, unnest(features) AS v FROM feat),
+sd AS (SELECT i, stddev_samp(v) AS s FROM pos WHERE split = 'train' GROUP BY i),
+sdl AS (SELECT list(s ORDER BY i) AS sds FROM sd),
+scaled AS (
+  SELECT response_id, received_at, split, features,
+         list_transform(range(len(features)),
+                        lambda j: CASE WHEN sds[j + 1] IS NULL OR sds[j + 1] = 0 THEN 0.0 ELSE features[j + 1] / sds[j + 1] END)
+           AS scaled_features
+  FROM feat CROSS JOIN sdl
+)"""
+
+
+_PAY_FEATURES = _feature_sql(["gender", "age", "experience"], "median", ["age", "experience"])
+_GENDER_FEATURES = _feature_sql(["age", "experience", "total_comp"], "mean", ["age", "experience", "total_comp"])
+
+REFERENCE_SQL["assemble_features"] = q_with(_PAY_FEATURES, "SELECT response_id, received_at, split, features FROM scaled")
+REFERENCE_SQL["standard_scale"] = q_with(_PAY_FEATURES, "SELECT response_id, received_at, split, scaled_features FROM scaled")
+REFERENCE_SQL["gender_features"] = q_with(
+    _GENDER_FEATURES, "SELECT response_id, received_at, split, features, scaled_features FROM scaled"
+)
