@@ -471,3 +471,78 @@ REFERENCE_SQL["standard_scale"] = q_with(_PAY_FEATURES, "SELECT response_id, rec
 REFERENCE_SQL["gender_features"] = q_with(
     _GENDER_FEATURES, "SELECT response_id, received_at, split, features, scaled_features FROM scaled"
 )
+
+
+# ---------------------------------------------------------------- uploaded files
+
+_UPLOAD_FIELDS = [
+    "response_id", "submitted_raw", "age", "gender", "city", "position", "experience_raw", "level", "work_language",
+    "company_size", "company_type", "salary", "extras_raw", "salary_prev", "extras_prev_raw", "vacation_raw", "tech",
+]
+_UNQUOTE = (
+    "lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+    "THEN replace(x[2:-2], '\"\"', '\"') WHEN x = '' THEN NULL ELSE x END"
+)
+_FIELD_RE = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+UPLOAD_CTES = f"""lines AS (
+  SELECT upload_id, file_name, uploaded_at, line_no,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS text
+  FROM upload_lines
+),
+hdr AS (SELECT upload_id, text AS header FROM lines WHERE line_no = 1),
+body AS (
+  SELECT l.* FROM lines l LEFT JOIN hdr h USING (upload_id)
+  WHERE l.line_no > 1 AND l.text <> '' AND (h.header IS NULL OR l.text <> h.header)
+),
+tok AS (
+  SELECT *, list_transform(regexp_extract_all(text, '{_FIELD_RE}', 1), {_UNQUOTE}) AS fields,
+         (length(text) - length(replace(text, '"', ''))) % 2 = 1 AS odd
+  FROM body
+),
+good AS (
+  SELECT * FROM tok
+  WHERE NOT odd AND len(fields) = 17 AND regexp_full_match(fields[1], '[+-]?[0-9]+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL
+),
+parsed AS (
+  SELECT upload_id, file_name, uploaded_at, line_no, """ + ", ".join(
+    f"TRY_CAST(fields[{i + 1}] AS BIGINT) AS {c}" if c == "response_id"
+    else f"{_dec(f'fields[{i + 1}]')} AS {c}" if c in ("age", "salary", "salary_prev")
+    else f"fields[{i + 1}] AS {c}"
+    for i, c in enumerate(_UPLOAD_FIELDS)
+) + """
+  FROM good
+)"""
+
+_ANSWERS = ("submitted_raw, age, gender, city, position, experience_raw, level, work_language, company_size, company_type, "
+            "salary, salary_prev, extras_raw, extras_prev_raw, vacation_raw, tech")
+
+_MERGED = f"""merged AS (
+  SELECT response_id, version_at, source, {_ANSWERS} FROM (
+    SELECT response_id, received_at AS version_at, 'survey' AS source, {_ANSWERS}, 0 AS src,
+           NULL::BIGINT AS upload_id, NULL::INTEGER AS line_no FROM survey_2020
+    UNION ALL
+    SELECT response_id, uploaded_at, 'upload', {_ANSWERS}, 1, upload_id, line_no FROM parsed
+  )
+  QUALIFY row_number() OVER (PARTITION BY response_id
+                             ORDER BY version_at DESC, src DESC, upload_id DESC NULLS LAST, line_no DESC NULLS LAST) = 1
+)"""
+
+REFERENCE_SQL["ingest_upload_files"] = f"WITH {UPLOAD_CTES}\nSELECT * FROM parsed"
+REFERENCE_SQL["merge_uploads_into_wave"] = f"WITH {UPLOAD_CTES},\n{_MERGED}\nSELECT * FROM merged"
+REFERENCE_SQL["csv_infer_schema"] = f"""WITH {UPLOAD_CTES},
+header AS (
+  SELECT upload_id, unnest(range(1, len(h) + 1)) AS position, unnest(h) AS column_name
+  FROM (SELECT upload_id, list_transform(regexp_extract_all(text, '{_FIELD_RE}', 1), {_UNQUOTE}) AS h FROM lines WHERE line_no = 1)
+),
+cells AS (SELECT upload_id, unnest(range(1, len(fields) + 1)) AS position, unnest(fields) AS v FROM good),
+stats AS (
+  SELECT upload_id, position,
+         bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS is_int,
+         bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS is_bigint,
+         bool_and(regexp_full_match(v, '{DECIMAL_RE}')) AS is_double
+  FROM cells WHERE v IS NOT NULL GROUP BY upload_id, position
+)
+SELECT h.upload_id, CAST(h.position AS INTEGER) AS position, h.column_name,
+       CASE WHEN s.is_int THEN 'int' WHEN s.is_bigint THEN 'bigint' WHEN s.is_double THEN 'double' ELSE 'string' END AS inferred_type
+FROM header h LEFT JOIN stats s USING (upload_id, position)"""
