@@ -546,3 +546,27 @@ stats AS (
 SELECT h.upload_id, CAST(h.position AS INTEGER) AS position, h.column_name,
        CASE WHEN s.is_int THEN 'int' WHEN s.is_bigint THEN 'bigint' WHEN s.is_double THEN 'double' ELSE 'string' END AS inferred_type
 FROM header h LEFT JOIN stats s USING (upload_id, position)"""
+
+
+# ---------------------------------------------------------------- further reports
+
+REFERENCE_SQL["pay_by_work_language"] = q(
+    """SELECT wave, work_language, count(*) AS responses, avg(total_comp) AS mean_total_comp,
+       quantile_disc(total_comp, 0.5) AS median_total_comp
+FROM cleaned GROUP BY wave, work_language"""
+)
+REFERENCE_SQL["level_changes"] = q(
+    """SELECT wave, count(*) AS edited_responses, count(*) FILTER (WHERE first_level IS DISTINCT FROM last_level) AS level_changed
+FROM (SELECT wave, response_id, count(DISTINCT received_at) AS v,
+             arg_min_null(level, received_at) AS first_level, arg_max_null(level, received_at) AS last_level
+      FROM harmonized GROUP BY wave, response_id)
+WHERE v >= 2 GROUP BY wave"""
+)
+REFERENCE_SQL["category_drift"] = q(
+    " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, {c} AS value, list_sort(list(wave)) AS waves, sum(n)::BIGINT AS rows
+FROM (SELECT wave, {c}, count(*) AS n FROM harmonized WHERE {c} IS NOT NULL GROUP BY wave, {c})
+GROUP BY {c} HAVING count(*) < 3"""
+        for c in ["level", "company_size", "company_type", "work_language", "gender"]
+    )
+)

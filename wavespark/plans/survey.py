@@ -480,3 +480,44 @@ def pay_histogram(spark: SparkSession, root: str, width: int = 10_000) -> DataFr
     band = (F.floor(F.col("total_comp") / width) * width).cast("bigint")
     counts = c.groupBy("wave", band.alias("band_start")).agg(F.count(F.lit(1)).alias("rows"))
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("wave")))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def pay_by_work_language(spark: SparkSession, root: str) -> DataFrame:
+    """Responses, mean and median total pay per wave and main work language (NULL is its own group)."""
+    c = I.cleaned(spark, root)
+    med = rank_select(c, ["wave", "work_language"], "total_comp", 0.5, value_name="median_total_comp", count_name="responses")
+    mean = c.groupBy("wave", "work_language").agg(F.avg("total_comp").alias("mean_total_comp"))
+    joined = med.join(mean, (med.wave == mean.wave) & med.work_language.eqNullSafe(mean.work_language))
+    return joined.select(med.wave, med.work_language, "responses", "mean_total_comp", "median_total_comp")
+
+
+def level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per wave: edited responses and how many changed seniority level between first and newest version."""
+    h = I.harmonized(spark, root)
+    per = h.groupBy("wave", "response_id").agg(
+        F.count_distinct("received_at").alias("_versions"),
+        F.min_by("level", "received_at").alias("_first"),
+        F.max_by("level", "received_at").alias("_last"),
+    ).where(F.col("_versions") >= 2)
+    return per.groupBy("wave").agg(
+        F.count(F.lit(1)).alias("edited_responses"),
+        F.count_if(~F.col("_first").eqNullSafe(F.col("_last"))).alias("level_changed"),
+    )
+
+
+DRIFT_COLUMNS = ["level", "company_size", "company_type", "work_language", "gender"]
+
+
+def category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Category values of the harmonised waves with the waves they occur in, for those missing from some wave."""
+    h = I.harmonized(spark, root)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DRIFT_COLUMNS])
+    seen = h.select("wave", F.explode(pairs).alias("p")).where(F.col("p.value").isNotNull())
+    per = seen.groupBy("p.column_name", "p.value", "wave").agg(F.count(F.lit(1)).alias("rows"))
+    out = per.groupBy("column_name", "value").agg(
+        F.array_sort(F.collect_list("wave")).alias("waves"), F.sum("rows").alias("rows")
+    )
+    return out.where(F.size("waves") < len(I.YEARS))
