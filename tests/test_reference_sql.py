@@ -2,14 +2,14 @@
 
 import pytest
 
-from wavespark.plans import modeling, publish, survey
+from wavespark.plans import modeling, publish, survey, uploads
 from wavespark.plans.reference_sql import REFERENCE_SQL
 
 from .helpers import duck, rows
 
 JOBS = {
     name: fn
-    for module in (survey, modeling, publish)
+    for module in (survey, modeling, publish, uploads)
     for name, fn in vars(module).items()
     if name in REFERENCE_SQL and callable(fn) and getattr(fn, "__module__", None) == module.__name__
 }

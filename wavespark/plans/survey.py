@@ -28,13 +28,23 @@ from wavespark.operators.harmonize import union_waves as stack_raw_waves
 from wavespark.operators.quantiles import approx_quantiles, rank_select
 from wavespark.plans import inputs as I
 from wavespark.sources.tables import read_table
+from wavespark.sources.versioned import VersionedTable
+from wavespark.sources.workspace import job_dir
 
 # ---------------------------------------------------------------- harmonise
 
 
+def publish_table(spark: SparkSession, job: str, root: str, parts: dict[str, DataFrame]) -> VersionedTable:
+    """Commit the job's output parts atomically under its stable output folder."""
+    table = VersionedTable(spark, job_dir(spark, job, root))
+    table.commit(parts)
+    return table
+
+
 def harmonize_waves(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of the three waves on one schema, with total pay this year and last."""
-    return I.harmonized(spark, root)
+    """All rows of the three waves on one schema, with total pay this year and last (published)."""
+    h = I.harmonized(spark, root)
+    return publish_table(spark, "harmonize_waves", root, {"table": h}).read(h.schema)
 
 
 RAW_UNION_COLUMNS = [
@@ -189,19 +199,36 @@ def fill_categorical(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned responses: typed, recoded, filtered; repeats and versions kept."""
-    return I.cleaned(spark, root)
+    """Cleaned responses: typed, recoded, filtered; repeats and versions kept (published)."""
+    c = I.cleaned(spark, root)
+    return publish_table(spark, "clean_responses", root, {"table": c}).read(c.schema)
 
 
 def clean_latest_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned responses, each once in its newest version (dropped if that version fails)."""
+    """Cleaned responses, each once in its newest version, dropped if that version fails (published)."""
     latest = latest_versions(I.harmonized(spark, root), count_versions=None)
-    return C.clean_responses(latest, I.rules(spark, root, "company_size"))
+    c = C.clean_responses(latest, I.rules(spark, root, "company_size"))
+    return publish_table(spark, "clean_latest_responses", root, {"table": c}).read(c.schema)
 
 
 def validate_wave_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Harmonised rows that break cleaning rules, with the rules' names."""
-    return C.validate_rows(I.harmonized(spark, root))
+    """Harmonised rows that break cleaning rules, with the rules' names.
+
+    The rows go to a quarantine table, committed together with a count of rows per rule.
+    """
+    bad = C.validate_rows(I.harmonized(spark, root))
+    path = job_dir(spark, "validate_wave_rows", root)
+    table = VersionedTable(spark, path)
+    rows_path = table.new_path("quarantine")
+    bad.write.parquet(rows_path)
+    written = spark.read.schema(bad.schema).parquet(rows_path)
+    counts = written.select(F.explode("reasons").alias("reason"), "rejected").groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("rejected").alias("rejected_rows")
+    )
+    counts_path = table.new_path("reason_counts")
+    counts.coalesce(1).write.parquet(counts_path)
+    table.register_many({"quarantine": (rows_path, "parquet"), "reason_counts": (counts_path, "parquet")})
+    return written
 
 
 def prepare_model_table(spark: SparkSession, root: str) -> DataFrame:
