@@ -391,6 +391,7 @@ def tech_synonyms_exact(spark: SparkSession, root: str) -> DataFrame:
     return _tech_counts(spark, root).select("tech", whole_value_recode("tech", rules).alias("tech_canonical"), "rows")
 
 
+# Fragments searched for when building technology synonym lists (case-sensitive).
 TECH_FRAGMENTS = ["Py", "py", "script", "Script"]
 
 
