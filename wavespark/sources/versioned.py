@@ -89,6 +89,16 @@ class VersionedTable:
     def has_tag(self, tag: str) -> bool:
         return any(e[5] == tag for e in self._log_entries())
 
+    def paths_where(self, keep) -> dict[str, str]:
+        """Current paths of the parts whose name satisfies `keep`."""
+        return {p: v[2] for p, v in self._current().items() if p != "_empty" and keep(p)}
+
+    def read_where(self, schema: T.StructType, keep) -> DataFrame:
+        paths = list(self.paths_where(keep).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def paths(self, parts: list[str] | None = None) -> dict[str, str]:
         cur = self._current()
         wanted = cur.keys() if parts is None else [p for p in parts if p in cur]
@@ -126,16 +136,19 @@ class VersionedTable:
         return txn
 
 
-    def commit_partitioned(self, df: DataFrame, column: str, values: list, tag: str | None = None) -> str:
+    def commit_partitioned(
+        self, df: DataFrame, column: str, values: list, tag: str | None = None, part_prefix: str = ""
+    ) -> str:
         """Write df partitioned by `column` in one job and commit each listed value as its own part.
 
-        Parts not listed keep their earlier version; all listed parts switch together.
+        Part names are `part_prefix` + value. Parts not listed keep their earlier version; all
+        listed parts switch together.
         """
         txn = uuid.uuid4().hex
         path = f"{self.root}/data/{txn}"
         df.write.partitionBy(column).parquet(path)
         seq = time.time_ns()
-        rows = [(seq, txn, str(v), f"{path}/{column}={v}", "parquet", tag) for v in values]
+        rows = [(seq, txn, f"{part_prefix}{v}", f"{path}/{column}={v}", "parquet", tag) for v in values]
         if not rows:
             rows = [(seq, txn, "_empty", path, "parquet", tag)]
         self._append_log(rows)

@@ -74,16 +74,18 @@ def daily_response_stream(
 ) -> DataFrame:
     """Responses, on-time versions and late versions per UTC submission day.
 
-    Every micro-batch appends its distinct versions (with their day and late
-    flag) under its batch id; repeats across batches collapse when counting,
-    so the result does not depend on how the stream was divided.
+    Every micro-batch appends its distinct versions, filed by day, then
+    recounts only the days it touched and replaces those days' rows in the
+    daily table. Repeats across batches collapse when a day is counted, so the
+    result does not depend on how the stream was divided.
     """
     versions = VersionedTable(spark, f"{table_root}/versions")
+    daily = VersionedTable(spark, f"{table_root}/daily")
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        if versions.has_tag(tag):
+        if daily.has_tag(tag):
             return
         h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020], tz)
         event = event_time_utc("submitted_raw", "/")
@@ -96,11 +98,40 @@ def daily_response_stream(
                 event_day_utc("submitted_raw", "/").alias("day"),
                 ((F.unix_micros("received_at") - F.unix_micros(event)) > lateness_seconds * 1_000_000).alias("late"),
             )
+            .persist()
         )
-        versions.commit({tag: v}, tag=tag)
+        try:
+            days = sorted(str(r[0]) for r in v.select("day").distinct().collect())
+            # Parts are named <batch>/<day>, so a replayed batch overwrites its own parts only.
+            versions.commit_partitioned(v.withColumn("day_part", F.col("day")), "day_part", days, part_prefix=f"{tag}/")
+        finally:
+            v.unpersist()
+        touched = set(days)
+        day_versions = versions.read_where(VERSION_SCHEMA, lambda part: part.split("/", 1)[1] in touched)
+        # The recounted days of this batch, as one small file; newer batches supersede older rows per day.
+        counts = daily_counts(day_versions).withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+        daily.commit({tag: counts}, tag=tag)
 
     run_until_caught_up(read_landing(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir)
-    return daily_counts(versions.read(VERSION_SCHEMA))
+    return newest_daily_rows(daily.read(DAILY_SCHEMA))
+
+
+DAILY_COLUMNS = ["day", "responses", "versions", "late_versions"]
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("responses", T.LongType()),
+        T.StructField("versions", T.LongType()),
+        T.StructField("late_versions", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def newest_daily_rows(rows: DataFrame) -> DataFrame:
+    """Per day, the counts of the latest batch that recounted it."""
+    newest = rows.groupBy("day").agg(F.max_by(F.struct(*DAILY_COLUMNS[1:]), "batch_id").alias("c"))
+    return newest.select("day", *[F.col(f"c.{c}").alias(c) for c in DAILY_COLUMNS[1:]])
 
 
 def daily_counts(versions: DataFrame) -> DataFrame:
