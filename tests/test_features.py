@@ -3,7 +3,6 @@
 import pytest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from wavespark.operators import features as FE
 

@@ -6,7 +6,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wavespark.functions.parsing import day_first_date, decimal_text, text_to_int
 

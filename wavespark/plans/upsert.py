@@ -52,7 +52,3 @@ def merge_newest(
     finally:
         cand.unpersist()
     return True
-
-
-def read_all(table: VersionedTable, schema: T.StructType) -> DataFrame:
-    return table.read(schema)
