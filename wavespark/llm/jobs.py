@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavespark.llm import bpe, exact_dedup, mixing, simhash_dedup, toxicity
+from wavespark.llm import bpe, chat_template, exact_dedup, imatch, mixing, ngram_scores, secrets, simhash_dedup, toxicity, window_dedup
 from wavespark.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -64,3 +67,68 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mixing.mix_report(documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How ordinary every document's word sequences are, judged by all other documents."""
+    return ngram_scores.score_documents(documents(spark, root))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens, with counts and a digest of the basic kinds."""
+    found = secrets.find_secrets(documents(spark, root).select("doc_id", "text"))
+    basic = len(secrets.BASE_RULES)
+    rules = F.transform("secrets", lambda s: s["rule"])
+    counts = [
+        (F.size(rules) - F.size(F.array_remove(rules, i))).cast("long").alias(f"n_{rule.kind}")
+        for i, rule in enumerate(secrets.BASE_RULES)
+    ]
+    base = secrets.describe(F.filter("secrets", lambda s: s["rule"] < basic))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.describe(F.col("secrets")).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages that repeat anywhere: word counts, and a digest of the text left."""
+    left = window_dedup.remove_repeats(documents(spark, root))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fingerprint_likeness(docs: DataFrame) -> DataFrame:
+    """I-Match fingerprints of `text` and `edited`, and their likeness to each other and to the next document's.
+
+    `docs` has doc_id, text, edited and next_text.
+    """
+    bits = imatch.lexicon(docs)
+    prints = docs.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *[imatch.fingerprint(F.col(c), bits).alias(name) for c, name in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint"))],
+    )
+    return prints.withColumns(
+        {
+            "near_edited": imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+            "near_next": imatch.likeness(F.col("fingerprint"), F.col("next_fingerprint")),
+        }
+    ).drop("next_fingerprint")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text, and of the text to learn from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                said = chat_template.read_back(row["formatted"])
+                learnt = chat_template.learnt_text(row["formatted"], [(s["start"], s["end"]) for s in row["learn"]])
+                whole = "".join(f"{role}\n{text}\n" for role, text in said)
+                digests = [hashlib.sha256(t.encode()).hexdigest() for t in (whole, learnt)]
+                rows.append((row["conv_id"], len(said), digests[0], len(learnt), digests[1], len(row["formatted"])))
+            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            kinds = [batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
+
+    formatted = chat_template.format_conversations(turns)
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return formatted.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
