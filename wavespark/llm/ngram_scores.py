@@ -47,12 +47,15 @@ def _grams(part: pa.Array, order: int, cut: np.uint64) -> tuple[np.ndarray, list
 
 def _elsewhere(row: np.ndarray, keys: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How often each n-gram occurs in other documents."""
-    order = np.lexsort((keys, row))
-    new = np.concatenate(([True], (np.diff(row[order]) != 0) | (np.diff(keys[order]) != 0)))
-    group = np.cumsum(new) - 1
-    own = np.empty(len(keys))
-    own[order] = np.bincount(group)[group]
-    return np.where(keys > 0, np.maximum(look_up(keys, *known).astype(float) - own, 0), 0)
+    order = np.argsort(keys, kind="stable")  # rows ascend, and so stay together within a key
+    key, row = keys[order], row[order]
+    new_key = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    new_row = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (row[1:] != row[:-1]))))
+    own = np.diff(new_row, append=len(key))
+    everywhere = np.repeat(look_up(key[new_key], *known).astype(float), np.diff(new_key, append=len(key)))
+    found = np.empty(len(key))
+    found[order] = np.where(key > 0, np.maximum(everywhere - np.repeat(own, own), 0), 0)
+    return found
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
