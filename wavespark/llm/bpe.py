@@ -32,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Pieces up to this many bytes are merged by scanning.
 SHORT = 128
 #: Encoded pieces kept per process; beyond, the memory is emptied and filled anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[int, str]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from wavespark.llm.words import BLANK_BYTES, find_words, hash_words, text_chunks
 
 #: Labelled documents learnt from, at most. They are taken in the order of a hash of their id.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 10_000
 STEM_BYTES = 5
 FACTORS = 4
 #: A term is kept if its count of toxic documents is this many standard deviations from the average's.

@@ -22,7 +22,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 BLANK_BYTES = np.zeros(256, dtype=bool)
 BLANK_BYTES[[0x20, *range(0x09, 0x0E)]] = True
 #: Texts are hashed in runs of about this many bytes, which bounds the working memory.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
