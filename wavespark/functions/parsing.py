@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # Decimal text: optional sign, digits with an optional point and fraction
 # (or a point and digits), optional exponent. Surrounding blanks are trimmed
 # before matching; everything else (NaN, inf, 10k, 5,000, 20 000) is missing.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A signed whole number, as accepted for integer columns of uploaded files.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-_DAY_FIRST_DATE = r"^[0-9]{2}[./][0-9]{2}[./][0-9]{4}$"
+_DAY_FIRST_DATE = r"^[0-9]{2}[./][0-9]{2}[./][0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,7 +62,7 @@ def day_first_date(raw: Column | str) -> Column:
 
 def _event_parts(raw: Column, sep: str) -> tuple[Column, list[Column]]:
     s = "\\" + sep if sep in "./" else sep
-    pattern = rf"^([0-9]{{2}}){s}([0-9]{{2}}){s}([0-9]{{4}}) ([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})$"
+    pattern = rf"^([0-9]{{2}}){s}([0-9]{{2}}){s}([0-9]{{4}}) ([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})\z"
     parts = [F.regexp_extract(raw, pattern, i).cast("int") for i in range(1, 7)]
     return raw.rlike(pattern), parts
 

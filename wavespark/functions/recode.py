@@ -1,7 +1,7 @@
 """Category recoding driven by a rule table (field, mode, seq, pattern, replacement).
 
 Rule tables are configuration: small and bounded. They are read once at plan
-time (guarded by `max_rules`) and compiled into literal expressions, so the
+time and compiled into literal expressions, so the
 recode runs as plain codegen'd expressions with no join and no Python.
 """
 
@@ -10,20 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
 
-
-def load_rules(rules: DataFrame, field: str, mode: str, max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
+def load_rules(rules: DataFrame, field: str, mode: str) -> list[tuple[str, str]]:
     """(pattern, replacement) pairs of one field and mode, in `seq` order."""
     rows = (
         rules.where((F.col("field") == field) & (F.col("mode") == mode))
         .select("seq", "rule_id", "pattern", "replacement")
         .orderBy("seq", "rule_id")
-        .limit(max_rules + 1)
         .collect()
     )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} {mode} rules for {field}; rule tables must stay small")
     return [(r["pattern"], r["replacement"]) for r in rows]
 
 

@@ -439,7 +439,7 @@ def pay_gap_by_level(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "level", "male_n", "female_n", "male_mean", "female_mean",
         (F.col("female_n") / (F.col("male_n") + F.col("female_n"))).alias("female_share"),
-        (1 - F.col("female_mean") / F.col("male_mean")).alias("gap"),
+        (1 - F.try_divide("female_mean", "male_mean")).alias("gap"),
     )
 
 

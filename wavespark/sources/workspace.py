@@ -2,14 +2,12 @@
 
 On a cluster `spark.checkpoint.dir` names a shared file system folder that
 every executor can reach; jobs write their tables, exports and models below
-it. A fresh local folder is only taken when the session runs in local mode
-and no folder is configured.
+it. The setting is fixed when a session starts, so it belongs on the builder.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,10 +16,7 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="wavespark-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

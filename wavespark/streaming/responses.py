@@ -39,7 +39,7 @@ def clean_response_stream(
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
         if table.has_tag(tag):
             return
         h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020], tz)
@@ -84,7 +84,7 @@ def daily_response_stream(
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
         if daily.has_tag(tag):
             return
         h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020], tz)

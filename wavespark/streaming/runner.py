@@ -29,5 +29,8 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
         raise query.exception()
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def batch_tag(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """Names a micro-batch by its stream and number. The stream's id is kept in its checkpoint, so a
+    replayed batch keeps its name, and the batches of a new checkpoint never pass for earlier ones."""
+    stream = spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+    return f"{stream}-{batch_id}"

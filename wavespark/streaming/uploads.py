@@ -35,7 +35,7 @@ def ingest_upload_stream(
     merge_newest(table, U.survey_candidates(wave, tz), WAVE_TABLE_SCHEMA, "response_id", _wave_order, n_buckets, tag="seed")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
         if table.has_tag(tag):
             return
         tokens = U.tokenize_uploads(batch.select(*UPLOAD_LINES_SCHEMA.fieldNames())).persist()
