@@ -86,11 +86,6 @@ def event_day_utc(raw: Column | str, sep: str = "/") -> Column:
     return F.when(event_time_utc(raw, sep).isNotNull(), F.make_date(y, mo, d))
 
 
-def ntz_as_utc_instant(c: Column | str, session_tz: str) -> Column:
-    """Turn a zone-less timestamp that holds UTC wall-clock time into a TIMESTAMP instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), _col(c)).cast("timestamp")
-
-
 def gender_flag(c: Column | str, yes: str = "Male", no: str = "Female") -> Column:
     """True for `yes`, False for `no` (exact after trimming blanks), NULL for anything else."""
     t = F.trim(_col(c))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wavespark.functions.parsing import day_first_date, gender_flag, text_to_int, truncate_int
 from wavespark.functions.recode import whole_value_recode
@@ -48,7 +49,18 @@ def repaired_age(age: Column) -> Column:
     return F.when(a.isNull() | (a == 0), F.lit(UNKNOWN_AGE)).otherwise(a)
 
 
-def clean_columns(h: DataFrame, size_rules: list[tuple[str, str]], keep_raw: bool = False) -> DataFrame:
+def replace_sentinel(df: DataFrame, columns: list[str], sentinel: float, replacement: float) -> DataFrame:
+    """Replace a number that stands for unknown, in the listed numeric columns only. NULL stays NULL."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    wrong = [c for c in columns if c not in numeric]
+    if wrong:
+        raise ValueError(f"not numeric columns of the table: {wrong}")
+    return df.withColumns(
+        {c: F.when(F.col(c) == sentinel, F.lit(replacement)).otherwise(F.col(c)).cast(df.schema[c].dataType) for c in columns}
+    )
+
+
+def clean_columns(h: DataFrame, size_rules: list[tuple[str, str]], keep_raw: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Typed, recoded columns of every harmonised row (no rows dropped)."""
     derived = {
         "submitted_on": day_first_date("submitted_raw"),
@@ -62,7 +74,7 @@ def clean_columns(h: DataFrame, size_rules: list[tuple[str, str]], keep_raw: boo
     out = [derived.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS]
     if keep_raw:
         out += [F.col(c) for c in ("submitted_raw", "gender", "experience_raw", "vacation_raw")]
-    return h.select(*out)
+    return h.select(*out, *also)
 
 
 def keep_rule() -> Column:

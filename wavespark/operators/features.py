@@ -136,14 +136,20 @@ def fit_feature_stages(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
         inputCols=cats, outputCols=[_idx_name(c) for c in cats], handleInvalid="skip", stringOrderType="frequencyDesc"
     ).fit(train)
     indexed = indexer.transform(filler.transform(train))
-    encoder = OneHotEncoder(inputCols=[_idx_name(c) for c in cats], outputCols=[_vec_name(c) for c in cats], dropLast=True).fit(indexed)
-    assembler = VectorAssembler(inputCols=[_vec_name(c) for c in cats] + [_num_name(c) for c in spec.numeric], outputCol="features")
-    assembled = assembler.transform(encoder.transform(indexed)).select("features").persist()
+    # A category with a single value has no indicator entries, and the encoder refuses it.
+    varied = [c for c, labels in zip(cats, indexer.labelsArray) if len(labels) > 1]
+    encoders = []
+    if varied:
+        encoder = OneHotEncoder(inputCols=[_idx_name(c) for c in varied], outputCols=[_vec_name(c) for c in varied], dropLast=True)
+        encoders = [encoder.fit(indexed)]
+        indexed = encoders[0].transform(indexed)
+    assembler = VectorAssembler(inputCols=[_vec_name(c) for c in varied] + [_num_name(c) for c in spec.numeric], outputCol="features")
+    assembled = assembler.transform(indexed).select("features").persist()
     try:
         scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False, withStd=True).fit(assembled)
     finally:
         assembled.unpersist()
-    return PipelineModel(stages=[filler, indexer, encoder, assembler, scaler])
+    return PipelineModel(stages=[filler, indexer, *encoders, assembler, scaler])
 
 
 def category_index(indexer_labels: dict[str, list[str]], train: DataFrame, columns: list[str]) -> DataFrame:

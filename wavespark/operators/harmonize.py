@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavespark.functions.parsing import decimal_text, nan_to_null, ntz_as_utc_instant
+from wavespark.functions.parsing import decimal_text, nan_to_null
 
 UNIFIED_COLUMNS = [
     "response_id",
@@ -93,13 +93,11 @@ WAVE_LAYOUTS: dict[int, WaveLayout] = {
 }
 
 
-def harmonize_wave(df: DataFrame, layout: WaveLayout, session_tz: str = "UTC") -> DataFrame:
-    """Project one raw wave onto the unified columns (NaN -> NULL in double answers)."""
+def harmonize_wave(df: DataFrame, layout: WaveLayout, also: tuple[str, ...] = ()) -> DataFrame:
+    """Project one raw wave onto the unified columns (NaN -> NULL in double answers), keeping the columns `also`."""
     cols = {
         "wave": F.lit(layout.year).cast("int"),
-        "received_at": ntz_as_utc_instant("received_at", session_tz)
-        if dict(df.dtypes)["received_at"] == "timestamp_ntz"
-        else F.col("received_at"),
+        "received_at": F.col("received_at"),
         **{c: F.col(c) for c in PASS_THROUGH},
         **{c: _num(c) for c in DOUBLE_ANSWERS},
         "total_comp": layout.total_comp(),
@@ -107,15 +105,14 @@ def harmonize_wave(df: DataFrame, layout: WaveLayout, session_tz: str = "UTC") -
         "vacation_raw": F.col("vacation_raw") if "vacation_raw" in layout.optional_text else F.lit(None).cast("string"),
         "tech": F.col("tech") if "tech" in layout.optional_text else F.lit(None).cast("string"),
     }
-    return df.select(*[cols[c].alias(c) for c in UNIFIED_COLUMNS])
+    return df.select(*[cols[c].alias(c) for c in UNIFIED_COLUMNS], *also)
 
 
 def harmonize_waves(waves: dict[int, DataFrame], layouts: dict[int, WaveLayout] = WAVE_LAYOUTS) -> DataFrame:
     """Stack the harmonised waves; repeats and edited versions are all kept."""
     if not waves:
         raise ValueError("no waves given")
-    tz = next(iter(waves.values())).sparkSession.conf.get("spark.sql.session.timeZone")
-    parts = [harmonize_wave(df, layouts[year], tz) for year, df in sorted(waves.items())]
+    parts = [harmonize_wave(df, layouts[year]) for year, df in sorted(waves.items())]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,17 +19,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ONE = "_rank_select_all"
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on keys where NULL matches NULL; the right side's keys are renamed to avoid ambiguity."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+# Places in which the values of one group meet its bracket, so that a hot group isn't joined by one task.
+SALTS = 64
 
 
 def rank_select(
@@ -40,47 +31,42 @@ def rank_select(
     accuracy: int = 10_000,
     value_name: str = "value",
     count_name: str = "n",
+    mean_name: str | None = None,
 ) -> DataFrame:
-    """Exact value at rank ceil(fraction * n) (1-based, ascending) per group, with n."""
+    """Exact value at rank ceil(fraction * n) (1-based, ascending) per group, with n and, if named, the mean."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
-    g = list(group_cols)
-    base = df.select(*[F.col(c) for c in g], F.col(value_col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    if not g:
-        base = base.withColumn(_ONE, F.lit(0))
-        keys = [_ONE]
-    else:
-        keys = g
+    keys = list(group_cols)
+    v = F.col(value_col).cast("double")
+    base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     margin = 3.0 / accuracy
-    lo_p, hi_p = max(fraction - margin, 0.0), min(fraction + margin, 1.0)
-    k = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(fraction)))).cast("long")
+    bracket = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
+    rank = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(fraction)))).cast("long")
     stats = (
         base.groupBy(*keys)
-        .agg(F.count("*").alias("_n"), F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_br"))
-        .select(*keys, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
-        .withColumn("_k", F.greatest(F.lit(1).cast("long"), k))
-    )
-    joined = _null_safe_join(base, stats, keys).where(F.col("_v") <= F.col("_hi"))
-    # Values below the bracket collapse into one counted row (marker 0); values inside stay distinct.
-    inside = F.col("_v") >= F.col("_lo")
-    tagged = joined.select(
-        *keys, "_n", "_k",
-        F.when(inside, 1).otherwise(0).alias("_in"),
-        F.when(inside, F.col("_v")).alias("_vv"),
+        .agg(F.count("*").alias("_n"), F.avg("_v").alias("_mean"), F.percentile_approx("_v", bracket, accuracy).alias("_br"))
+        .where(F.col("_n") > 0)
+        .select(
+            *[F.col(k).alias(f"_r_{k}") for k in keys],
+            F.struct("_n", "_mean", F.greatest(F.lit(1).cast("long"), rank).alias("_k"), F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi")).alias("_s"),
+            F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_r_salt"),
+        )
     )
-    counted = tagged.groupBy(*keys, "_n", "_k", "_in", "_vv").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_in", "_vv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
-    picked = (
-        ranked.where((F.col("_in") == 1) & (F.col("_cum") >= F.col("_k")))
-        .groupBy(*keys)
-        .agg(F.first("_n").alias(count_name), F.min("_vv").alias(value_name))
-    )
-    if not g:
-        return picked.drop(_ONE)
-    return picked
+    # Equal values are counted before they meet the brackets, and a group's values meet them in SALTS places.
+    values = base.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    salted = values.withColumn("_salt", F.pmod(F.hash("_v"), F.lit(SALTS)))
+    same_group = F.col("_salt") == F.col("_r_salt")
+    for k in keys:
+        same_group &= F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    near = salted.join(stats, same_group).where(F.col("_v") <= F.col("_s._hi"))
+    # Values below the bracket collapse into one counted row (_vv is NULL, which sorts first).
+    inside = F.when(F.col("_v") >= F.col("_s._lo"), F.col("_v"))
+    counted = near.groupBy(*keys, inside.alias("_vv")).agg(F.sum("_c").alias("_c"), F.first("_s").alias("_s"))
+    w = Window.partitionBy(*keys).orderBy("_vv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counted.withColumn("_cum", F.sum("_c").over(w)).where(F.col("_vv").isNotNull() & (F.col("_cum") >= F.col("_s._k")))
+    picked = reached.groupBy(*keys).agg(F.first("_s").alias("_s"), F.min("_vv").alias(value_name)).where(F.col("_s").isNotNull())
+    means = [F.col("_s._mean").alias(mean_name)] if mean_name else []
+    return picked.select(*keys, F.col("_s._n").alias(count_name), value_name, *means)
 
 
 def approx_quantiles(

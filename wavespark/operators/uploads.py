@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavespark.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT, decimal_text, ntz_as_utc_instant
-from wavespark.operators.dedup import latest_versions
+from wavespark.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT, decimal_text
 
 # Field order of an uploaded file (the 2020 questionnaire without received_at).
 UPLOAD_FIELDS = [
@@ -80,7 +79,7 @@ def tokenize_uploads(lines: DataFrame, n_fields: int = len(UPLOAD_FIELDS)) -> Da
     return body.select(*META, "line", fields.alias("fields"), reason.alias("reason"))
 
 
-def parsed_rows(tokens: DataFrame, session_tz: str = "UTC") -> DataFrame:
+def parsed_rows(tokens: DataFrame) -> DataFrame:
     """Well-formed lines as typed rows (decimal text read for age and pay)."""
     good = tokens.where(F.col("reason").isNull())
     cols = []
@@ -91,10 +90,7 @@ def parsed_rows(tokens: DataFrame, session_tz: str = "UTC") -> DataFrame:
         elif name in UPLOAD_NUMERIC:
             f = decimal_text(f)
         cols.append(f.alias(name))
-    uploaded = F.col("uploaded_at")
-    if dict(tokens.dtypes)["uploaded_at"] == "timestamp_ntz":
-        uploaded = ntz_as_utc_instant(uploaded, session_tz)
-    return good.select("upload_id", "file_name", uploaded.alias("uploaded_at"), "line_no", *cols)
+    return good.select(*META, *cols)
 
 
 def quarantined_lines(tokens: DataFrame) -> DataFrame:
@@ -153,13 +149,10 @@ MERGED_COLUMNS = [
 _ANSWERS = MERGED_COLUMNS[3:]
 
 
-def survey_candidates(wave: DataFrame, session_tz: str = "UTC") -> DataFrame:
+def survey_candidates(wave: DataFrame) -> DataFrame:
     """Rows of the wave table as merge candidates (answers unchanged)."""
-    at = F.col("received_at")
-    if dict(wave.dtypes)["received_at"] == "timestamp_ntz":
-        at = ntz_as_utc_instant(at, session_tz)
     return wave.select(
-        "response_id", at.alias("version_at"), F.lit("survey").alias("source"), *_ANSWERS,
+        "response_id", F.col("received_at").alias("version_at"), F.lit("survey").alias("source"), *_ANSWERS,
         F.lit(None).cast("bigint").alias("upload_id"), F.lit(None).cast("int").alias("line_no"),
     )
 
@@ -171,12 +164,11 @@ def upload_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def newest_candidates(candidates: DataFrame) -> DataFrame:
-    """One row per response: newest version_at; ties go to uploads, then later upload_id and line_no."""
-    order = F.struct(
+def candidate_order() -> Column:
+    """Newest version_at first; ties go to uploads, then to the later upload_id and line_no."""
+    return F.struct(
         F.col("version_at"),
         F.when(F.col("source") == "upload", 1).otherwise(0),
         F.coalesce(F.col("upload_id"), F.lit(-(2**63)).cast("bigint")),
         F.coalesce(F.col("line_no"), F.lit(-1)),
     )
-    return latest_versions(candidates, "response_id", order, count_versions=None).select(*MERGED_COLUMNS)

@@ -52,7 +52,8 @@ def fit_task(spark: SparkSession, root: str, spec: FE.FeatureSpec) -> FittedTask
     counts, scales), so they are persisted once instead of re-running the
     cleaning from the raw scans on every pass.
     """
-    rows = split_model_table(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    used = dict.fromkeys([*KEYS, "bucket", spec.label, *spec.categorical, *spec.numeric, *spec.fill_columns])
+    rows = split_model_table(spark, root).select(*used).persist(StorageLevel.MEMORY_AND_DISK)
     stages = FE.fit_feature_stages(_train(rows), spec)
     feats = stages.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     return FittedTask(rows, stages, feats)
@@ -229,6 +230,33 @@ def pay_tree_regressor(spark: SparkSession, root: str) -> DataFrame:
     return _split_metrics(spark, t, tree, "total_comp")
 
 
+def compare_pay_models(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Cross-validated error of the plain mean, the elastic net and the tree in predicting total pay.
+
+    Every stage is fitted on the other folds only. All versions of a response are in one fold.
+    """
+    spec = FE.PAY_FEATURES
+    used = dict.fromkeys(["bucket", spec.label, *spec.categorical, *spec.numeric, *spec.fill_columns])
+    rows = split_model_table(spark, root).select(*used).withColumn("fold", F.col("bucket") % folds).persist()
+    models = ["mean", "elastic_net", "tree"]
+    found = []
+    for fold in range(folds):
+        train = rows.where(F.col("fold") != fold)
+        stages = FE.fit_feature_stages(train, spec)
+        features = stages.transform(train).persist()
+        linear = MO.elastic_net(spec.label).fit(features).setPredictionCol("elastic_net")
+        tree = MO.tree_regressor(spec.label, 5).fit(features).setPredictionCol("tree")
+        mean = features.agg(F.avg(spec.label)).first()[0]
+        features.unpersist()
+        held_out = stages.transform(rows.where(F.col("fold") == fold)).withColumn("mean", F.lit(mean))
+        guesses = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("guess")) for m in models]))
+        scored = tree.transform(linear.transform(held_out)).select(spec.label, guesses.alias("g")).select(spec.label, "g.*")
+        metrics = MO.regression_metrics(scored, "guess", spec.label, by=["model"])
+        found += [(r["model"], fold, r["n"], r["rmse"], r["r2"]) for r in metrics.collect()]
+    rows.unpersist()
+    return spark.createDataFrame(found, "model string, fold int, n bigint, rmse double, r2 double")
+
+
 # ---------------------------------------------------------------- metrics on fixed scores
 
 

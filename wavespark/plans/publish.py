@@ -51,13 +51,17 @@ def publish_cleaned(spark: SparkSession, waves: dict[int, DataFrame], size_rules
     The cleaning runs once: the CSV is written from the just-written parquet
     table, and both become visible together when the commit is appended.
     """
-    cleaned = clean_responses(harmonize_waves(waves), size_rules).select(*CLEAN_COLUMNS)
-    table_path = target.new_path("table")
-    cleaned.write.parquet(table_path)
-    csv_path = target.new_path("csv")
-    write_csv(spark.read.schema(CLEAN_SCHEMA).parquet(table_path), csv_path)
+    return publish_with_csv(clean_responses(harmonize_waves(waves), size_rules), target)
+
+
+def publish_with_csv(df: DataFrame, target: VersionedTable) -> DataFrame:
+    """Write df once as parquet, export that as CSV, and switch to both together."""
+    table_path, csv_path = target.new_path("table"), target.new_path("csv")
+    df.write.parquet(table_path)
+    written = df.sparkSession.read.schema(df.schema).parquet(table_path)
+    write_csv(written, csv_path)
     target.register_many({"table": (table_path, "parquet"), "csv": (csv_path, "csv")})
-    return target.read(CLEAN_SCHEMA, parts=["table"])
+    return written
 
 
 def survey_batch_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -23,9 +23,11 @@ from wavespark.functions.recode import regex_recode, whole_value_recode
 from wavespark.operators import clean as C
 from wavespark.operators import profile as P
 from wavespark.operators.dedup import latest_versions
-from wavespark.operators.features import MODEL_COMPANY_TYPES, MODEL_LEVELS, FILL_TEXT_COLUMNS
+from wavespark.operators.features import FILL_TEXT_COLUMNS, MODEL_COMPANY_TYPES, MODEL_LEVELS
+from wavespark.operators.features import prepare_model_table as to_model_rows
 from wavespark.operators.harmonize import union_waves as stack_raw_waves
 from wavespark.operators.quantiles import approx_quantiles, rank_select
+from wavespark.operators.weights import rake
 from wavespark.plans import inputs as I
 from wavespark.sources.tables import read_table
 from wavespark.sources.versioned import VersionedTable
@@ -56,10 +58,7 @@ RAW_UNION_COLUMNS = [
 
 def union_waves(spark: SparkSession, root: str) -> DataFrame:
     """Raw waves stacked by column name; a column a wave lacks is NULL. Values untouched."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    u = stack_raw_waves(I.waves(spark, root))
-    received = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("received_at")).cast("timestamp")
-    return u.withColumn("received_at", received).select(*RAW_UNION_COLUMNS)
+    return stack_raw_waves(I.waves(spark, root)).select(*RAW_UNION_COLUMNS)
 
 
 def latest_response_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +263,9 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     v = _versions(I.harmonized(spark, root))
     event = F.when(F.col("wave") == 2019, event_time_utc("submitted_raw", ".")).otherwise(event_time_utc("submitted_raw", "/"))
     v = v.select("wave", "received_at", event.alias("event_at"))
-    late = {d: F.count_if(F.col("event_at").isNotNull() & (F.col("received_at") > F.col("event_at") + F.expr(f"INTERVAL {d} DAYS"))) for d in (1, 7, 30)}
+    # Elapsed time, not calendar days, whose length varies with the session's time zone.
+    delay = F.unix_micros("received_at") - F.unix_micros("event_at")
+    late = {d: F.count_if(delay > d * 86_400_000_000) for d in (1, 7, 30)}
     return v.groupBy("wave").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("event_at").isNull()).alias("unparsed"),
@@ -426,6 +427,12 @@ def tech_popularity_by_wave(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- pay reports
 
 
+def _pay_by(c: DataFrame, by: list[str]) -> DataFrame:
+    """Responses, mean and exact median total pay per group."""
+    pay = rank_select(c, by, "total_comp", value_name="median_total_comp", count_name="responses", mean_name="mean_total_comp")
+    return pay.select(*by, "responses", "mean_total_comp", "median_total_comp")
+
+
 def pay_gap_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Mean total pay of men and women per level, and the relative gap."""
     m = I.model_table(spark, root)
@@ -447,9 +454,8 @@ def pay_growth_by_wave(spark: SparkSession, root: str) -> DataFrame:
     """Growth of total pay over the previous year per wave: count, median and mean."""
     c = I.cleaned(spark, root).where(F.col("total_comp_prev") > 0)
     g = c.select("wave", (F.col("total_comp") / F.col("total_comp_prev") - 1).alias("growth"))
-    med = rank_select(g, ["wave"], "growth", 0.5, value_name="median_growth")
-    mean = g.groupBy("wave").agg(F.avg("growth").alias("mean_growth"))
-    return med.join(mean, "wave").select("wave", "n", "median_growth", "mean_growth")
+    med = rank_select(g, ["wave"], "growth", 0.5, value_name="median_growth", mean_name="mean_growth")
+    return med.select("wave", "n", "median_growth", "mean_growth")
 
 
 @F.pandas_udf(T.StringType())
@@ -480,10 +486,7 @@ def city_pay_ranking(spark: SparkSession, root: str, min_rows: int = 30, top: in
 
 def experience_pay_curve(spark: SparkSession, root: str) -> DataFrame:
     """Responses, mean and median total pay per year of experience."""
-    c = I.cleaned(spark, root)
-    med = rank_select(c, ["experience"], "total_comp", 0.5, value_name="median_total_comp", count_name="responses")
-    mean = c.groupBy("experience").agg(F.avg("total_comp").alias("mean_total_comp"))
-    return med.join(mean, "experience").select("experience", "responses", "mean_total_comp", "median_total_comp")
+    return _pay_by(I.cleaned(spark, root), ["experience"])
 
 
 def vacation_days_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -515,11 +518,124 @@ def pay_histogram(spark: SparkSession, root: str, width: int = 10_000) -> DataFr
 
 def pay_by_work_language(spark: SparkSession, root: str) -> DataFrame:
     """Responses, mean and median total pay per wave and main work language (NULL is its own group)."""
-    c = I.cleaned(spark, root)
-    med = rank_select(c, ["wave", "work_language"], "total_comp", 0.5, value_name="median_total_comp", count_name="responses")
-    mean = c.groupBy("wave", "work_language").agg(F.avg("total_comp").alias("mean_total_comp"))
-    joined = med.join(mean, (med.wave == mean.wave) & med.work_language.eqNullSafe(mean.work_language))
-    return joined.select(med.wave, med.work_language, "responses", "mean_total_comp", "median_total_comp")
+    return _pay_by(I.cleaned(spark, root), ["wave", "work_language"])
+
+
+def pay_by_company_size(spark: SparkSession, root: str) -> DataFrame:
+    """Responses, mean and median total pay per wave and merged company-size band (NULL is its own band)."""
+    return _pay_by(I.cleaned(spark, root), ["wave", "company_size"])
+
+
+def tech_pay_premium(spark: SparkSession, root: str, min_rows: int = 30) -> DataFrame:
+    """Median total pay per canonical technology relative to its wave's median, for technologies with min_rows responses."""
+    c = clean_latest_responses(spark, root).where(F.col("wave").isin(2019, 2020))
+    c = c.select("wave", canonical_tech(spark, root).alias("tech_canonical"), "total_comp")
+    waves = rank_select(c, ["wave"], "total_comp", value_name="wave_median").select("wave", "wave_median")
+    techs = rank_select(
+        c.where(F.col("tech_canonical").isNotNull()), ["wave", "tech_canonical"], "total_comp",
+        value_name="median_total_comp", count_name="responses",
+    )
+    premium = F.try_divide("median_total_comp", "wave_median") - 1
+    return techs.where(F.col("responses") >= min_rows).join(waves, "wave").select(
+        "wave", "tech_canonical", "responses", "median_total_comp", "wave_median", premium.alias("premium")
+    )
+
+
+def replace_sentinel(spark: SparkSession, root: str) -> DataFrame:
+    """Harmonised rows in which an age of 0, which stands for unknown, is the default age. Zeros elsewhere stay."""
+    return C.replace_sentinel(I.harmonized(spark, root), ["age"], 0, C.UNKNOWN_AGE)
+
+
+def high_pay_by_quantile(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
+    """The modelling table with high pay meaning at least the given quantile of total pay, which is added as `threshold`."""
+    m = I.model_table(spark, root)
+    threshold = rank_select(m, [], "total_comp", fraction, value_name="threshold").first()
+    value = F.lit(threshold["threshold"] if threshold else None).cast("double")
+    return m.withColumn("sal_high", F.when(F.col("total_comp") >= value, 1.0).otherwise(0.0)).withColumn("threshold", value)
+
+
+def publish_anonymous_responses(spark: SparkSession, root: str, at_least: int = 5) -> DataFrame:
+    """Pay per response, such that at least `at_least` responses share wave, age band, gender, level and city.
+
+    A rarer response first loses its city; if it is still rare, it is withheld. The
+    numbers of both are published beside the table, as `report`.
+    """
+    c = clean_latest_responses(spark, root)
+    traits = ["wave", "age_band", "is_male", "level", "city"]
+    alike = F.count(F.lit(1)).over(Window.partitionBy(*traits))
+    rows = c.join(city_key(spark, c), "city", "left").select(
+        "wave", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "is_male", "level", F.col("key").alias("city"), "total_comp"
+    )
+    rare = rows.withColumn("no_city", (alike < at_least) & F.col("city").isNotNull())
+    marked = rare.withColumn("city", F.when(~F.col("no_city"), F.col("city"))).withColumn("withheld", alike < at_least).persist()
+    try:
+        public = marked.where(~F.col("withheld")).select(*traits, "total_comp")
+        report = marked.agg(F.count_if("withheld").alias("withheld"), F.count_if("no_city").alias("lost_city"))
+        return publish_table(spark, "publish_anonymous_responses", root, {"table": public, "report": report}).read(public.schema, ["table"])
+    finally:
+        marked.unpersist()
+
+
+def weight_waves_to_common_mix(spark: SparkSession, root: str) -> DataFrame:
+    """A weight per response that gives every wave the same mix of levels, company types and gender.
+
+    Each wave's mean total pay with and without weights is published beside the weights, as `report`.
+    """
+    m = to_model_rows(clean_latest_responses(spark, root), I.rules(spark, root, "company_type"))
+    margins = ["level", "company_type", "is_male"]
+    cells = m.groupBy("wave", *margins).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    weights = [tuple(r) for r in rake(cells, "wave", margins)[["wave", *margins, "weight"]].astype(object).to_numpy()]
+    table = spark.createDataFrame(weights, "wave int, level string, company_type string, is_male boolean, weight double")
+    rows = m.join(table, ["wave", *margins])
+    weighted = rows.select("response_id", "wave", "weight")
+    report = rows.groupBy("wave").agg(
+        F.avg("total_comp").alias("mean_total_comp"),
+        (F.sum(F.col("total_comp") * F.col("weight")) / F.sum("weight")).alias("weighted_mean_total_comp"),
+    )
+    return publish_table(spark, "weight_waves_to_common_mix", root, {"table": weighted, "report": report}).read(weighted.schema, ["table"])
+
+
+def response_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every response with the period in which it held and the answers that it changed."""
+    h = I.harmonized(spark, root)
+    answers = [c for c in h.columns if c not in ("response_id", "wave", "received_at")]
+    by_time = Window.partitionBy("wave", "response_id").orderBy("received_at")
+    before = F.lag(F.struct(*answers)).over(by_time)
+    v = _versions(h).select(
+        "*",
+        F.row_number().over(by_time).alias("version_no"),
+        F.lead("received_at").over(by_time).alias("valid_to"),
+        before.alias("before"),
+    )
+    edits = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(answers)]))
+    changed = F.when(F.col("version_no") > 1, edits).otherwise(F.array().cast("array<string>"))
+    return v.select(
+        "response_id", "version_no", F.col("received_at").alias("valid_from"), "valid_to", changed.alias("changed"), "wave", *answers
+    )
+
+
+def adjusted_pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Pay gap between men and women per wave: over all rows, and among equal level, company type and experience."""
+    m = to_model_rows(clean_latest_responses(spark, root), I.rules(spark, root, "company_type"))
+    cells = m.groupBy("wave", "level", "company_type", "experience").agg(
+        *[agg(F.when(who, F.col("total_comp"))).alias(f"{name}_{sex}")
+          for sex, who in (("m", F.col("is_male")), ("w", ~F.col("is_male")))
+          for name, agg in (("n", F.count), ("sum", F.sum))]
+    )
+    both = (F.col("n_m") > 0) & (F.col("n_w") > 0)
+    waves = cells.groupBy("wave").agg(
+        F.sum("n_w").alias("women"),
+        F.coalesce(F.sum(F.when(both, F.col("n_w"))), F.lit(0)).alias("women_compared"),
+        F.try_divide(F.sum("sum_w"), F.sum("n_w")).alias("mean_w"),
+        F.try_divide(F.sum("sum_m"), F.sum("n_m")).alias("mean_m"),
+        F.sum(F.when(both, F.col("sum_w"))).alias("paid"),
+        F.sum(F.when(both, F.col("n_w") * F.col("sum_m") / F.col("n_m"))).alias("as_men"),
+    )
+    return waves.select(
+        "wave", "women", "women_compared",
+        (1 - F.try_divide("mean_w", "mean_m")).alias("raw_gap"),
+        (1 - F.try_divide("paid", "as_men")).alias("adjusted_gap"),
+    )
 
 
 def level_changes(spark: SparkSession, root: str) -> DataFrame:

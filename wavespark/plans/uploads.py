@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavespark.operators import uploads as U
-from wavespark.operators.clean import clean_responses
+from wavespark.operators.clean import clean_columns, clean_responses, keep_rule
+from wavespark.operators.dedup import latest_versions
 from wavespark.operators.features import prepare_model_table
 from wavespark.operators.harmonize import WAVE_LAYOUTS, harmonize_wave
 from wavespark.operators.models import positive_probability
 from wavespark.plans import inputs as I
 from wavespark.plans.modeling import load_high_pay
-from wavespark.plans.upsert import merge_newest
+from wavespark.plans.publish import publish_with_csv
+from wavespark.plans.upsert import append_newest, read_newest
 from wavespark.sources.tables import read_table
 from wavespark.sources.versioned import VersionedTable
-from wavespark.sources.workspace import run_dir
+from wavespark.sources.workspace import job_dir, run_dir
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -35,7 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
         T.StructField("file_name", T.StringType()),
-        T.StructField("uploaded_at", T.TimestampNTZType()),
+        T.StructField("uploaded_at", T.TimestampType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("reason", T.StringType()),
         T.StructField("line", T.StringType()),
@@ -58,14 +60,10 @@ WAVE_TABLE_SCHEMA = T.StructType(
 )
 
 
-def _tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: VersionedTable, tag: str | None = None) -> DataFrame:
     """Parse upload lines, commit parsed rows and quarantined lines together, return parsed rows."""
     tokens = U.tokenize_uploads(lines)
-    out.commit({"parsed": U.parsed_rows(tokens, _tz(spark)), "quarantine": U.quarantined_lines(tokens)}, tag=tag)
+    out.commit({"parsed": U.parsed_rows(tokens), "quarantine": U.quarantined_lines(tokens)}, tag=tag)
     return out.read(PARSED_SCHEMA, parts=["parsed"])
 
 
@@ -80,22 +78,19 @@ def csv_infer_schema(spark: SparkSession, root: str) -> DataFrame:
     return U.infer_column_types(read_table(spark, root, "upload_lines"))
 
 
-def _wave_order():
-    return F.struct(
-        F.col("version_at"),
-        F.when(F.col("source") == "upload", 1).otherwise(0),
-        F.coalesce(F.col("upload_id"), F.lit(-(2**63)).cast("bigint")),
-        F.coalesce(F.col("line_no"), F.lit(-1)),
-    )
+def seed_wave(table: VersionedTable, wave: DataFrame) -> None:
+    """Start the wave table from the exported wave, once."""
+    append_newest(table, U.survey_candidates(wave), WAVE_TABLE_SCHEMA, "response_id", U.candidate_order, tag="seed")
+
 
+def add_uploads(table: VersionedTable, parsed: DataFrame, tag: str | None = None) -> None:
+    """Append parsed uploads. Adding the same uploads again changes nothing, as the newest version wins."""
+    append_newest(table, U.upload_candidates(parsed), WAVE_TABLE_SCHEMA, "response_id", U.candidate_order, tag)
 
-def upsert_uploads(spark: SparkSession, table: VersionedTable, wave: DataFrame, parsed: DataFrame, tag: str | None = None,
-                   n_buckets: int = 16) -> DataFrame:
-    """Seed the wave table from the wave (once), then upsert the parsed uploads by response_id."""
-    if not table.has_tag("seed"):
-        merge_newest(table, U.survey_candidates(wave, _tz(spark)), WAVE_TABLE_SCHEMA, "response_id", _wave_order, n_buckets, tag="seed")
-    merge_newest(table, U.upload_candidates(parsed), WAVE_TABLE_SCHEMA, "response_id", _wave_order, n_buckets, tag=tag)
-    return table.read(WAVE_TABLE_SCHEMA).select(*U.MERGED_COLUMNS)
+
+def merged_wave(table: VersionedTable) -> DataFrame:
+    """Every response of the wave table in its newest version."""
+    return read_newest(table, WAVE_TABLE_SCHEMA, "response_id", U.candidate_order).select(*U.MERGED_COLUMNS)
 
 
 def merge_uploads_into_wave(spark: SparkSession, root: str) -> DataFrame:
@@ -103,13 +98,25 @@ def merge_uploads_into_wave(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "merge_uploads_into_wave")
     parsed = ingest_lines(spark, read_table(spark, root, "upload_lines"), VersionedTable(spark, f"{work}/ingest"))
     wave = read_table(spark, root, "survey_2020")
-    return upsert_uploads(spark, VersionedTable(spark, f"{work}/wave_2020"), wave, parsed, tag="uploads")
+    table = VersionedTable(spark, f"{work}/wave_2020")
+    seed_wave(table, wave)
+    add_uploads(table, parsed)
+    return merged_wave(table)
+
+
+def refresh_with_late_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Each response once, in its newest version with late uploads merged in, cleaned and published with its CSV export."""
+    merged = merge_uploads_into_wave(spark, root).withColumnRenamed("version_at", "received_at")
+    earlier = latest_versions(I.harmonized(spark, root, (2018, 2019)), count_versions=None)
+    newest = earlier.withColumn("source", F.lit("survey")).unionByName(harmonize_wave(merged, WAVE_LAYOUTS[2020], also=("source",)))
+    typed = clean_columns(newest, I.rules(spark, root, "company_size"), also=("source",))
+    return publish_with_csv(typed.where(keep_rule()), VersionedTable(spark, job_dir(spark, "refresh_with_late_uploads", root)))
 
 
 def score_uploads(spark: SparkSession, root: str, merged: DataFrame) -> DataFrame:
     """Uploaded responses harmonised, cleaned and scored by the saved high-pay model."""
     uploads = merged.where(F.col("source") == "upload").withColumnRenamed("version_at", "received_at")
-    h = harmonize_wave(uploads, WAVE_LAYOUTS[2020], _tz(spark))
+    h = harmonize_wave(uploads, WAVE_LAYOUTS[2020])
     cleaned = clean_responses(h, I.rules(spark, root, "company_size"))
     rows = prepare_model_table(cleaned, I.rules(spark, root, "company_type"))
     model = load_high_pay(spark, root)

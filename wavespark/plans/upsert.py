@@ -1,14 +1,14 @@
-"""Keep a table holding the newest version of every key, merged batch by batch.
+"""Keep a table holding the newest version of every key, fed batch by batch.
 
-Rows are spread over `n_buckets` buckets by a hash of the key. A merge reads
-only the buckets its batch touches, keeps the newest row per key (one grouped
-`max_by`, combined map-side), and commits the rewritten buckets together, so
-each merge costs in proportion to the buckets it touches, and a replayed
-batch (same tag) is skipped.
+A batch appends its own newest rows as one part, so it writes in proportion to
+its own size. Reading picks the newest row per key over all parts (one grouped
+`max_by`, combined map-side). `compact` rewrites the parts as a single one and
+belongs in a job of its own, run as often as reading many parts costs too much.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -18,37 +18,26 @@ from pyspark.sql import types as T
 from wavespark.operators.dedup import latest_versions
 from wavespark.sources.versioned import VersionedTable
 
-BUCKET = "key_bucket"
 
-
-def bucket_of(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def merge_newest(
-    table: VersionedTable,
-    batch: DataFrame,
-    schema: T.StructType,
-    key: str,
-    order: Callable[[], Column],
-    n_buckets: int = 16,
-    tag: str | None = None,
+def append_newest(
+    table: VersionedTable, batch: DataFrame, schema: T.StructType, key: str, order: Callable[[], Column], tag: str | None = None
 ) -> bool:
-    """Upsert `batch` (rows of `schema`) into `table`; returns False when `tag` was already merged."""
+    """Append the newest row per key of `batch`; returns False when `tag` was already appended."""
     if tag is not None and table.has_tag(tag):
         return False
-    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(BUCKET, bucket_of(key, n_buckets))
-    # Newest row per key within the batch first: combined map-side, so a key with a huge group of
-    # copies never reaches one task whole. Afterwards each key has at most two candidates.
-    cand = latest_versions(rows, [BUCKET, key], order(), count_versions=None).persist()
-    try:
-        touched = sorted(r[0] for r in cand.select(BUCKET).distinct().collect())
-        current = table.read(schema, parts=[str(b) for b in touched]).withColumn(BUCKET, bucket_of(key, n_buckets))
-        # Clustered by bucket: the final newest-per-key needs no further shuffle and
-        # every bucket is written by a single task, as one file.
-        both = current.unionByName(cand.select(*schema.fieldNames(), BUCKET)).repartition(max(len(touched), 1), BUCKET)
-        merged = latest_versions(both, [BUCKET, key], order(), count_versions=None)
-        table.commit_partitioned(merged.select(*schema.fieldNames(), BUCKET), BUCKET, touched, tag)
-    finally:
-        cand.unpersist()
+    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    newest = latest_versions(rows, key, order(), count_versions=None)
+    table.commit({tag or uuid.uuid4().hex: newest.select(*schema.fieldNames())}, tag)
     return True
+
+
+def read_newest(table: VersionedTable, schema: T.StructType, key: str, order: Callable[[], Column]) -> DataFrame:
+    """The newest row of every key."""
+    return latest_versions(table.read(schema), key, order(), count_versions=None).select(*schema.fieldNames())
+
+
+def compact(table: VersionedTable, schema: T.StructType, key: str, order: Callable[[], Column]) -> None:
+    """Replace the parts present now by one part with the newest row of every key."""
+    parts = list(table.paths())
+    newest = latest_versions(table.read(schema, parts), key, order(), count_versions=None)
+    table.commit({uuid.uuid4().hex: newest.select(*schema.fieldNames())}, drop=parts)

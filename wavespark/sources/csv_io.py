@@ -25,9 +25,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV, one file per partition (one file only when asked, for small outputs)."""
-    (df.coalesce(1) if single_file else df).write.options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headered CSV, one file per partition."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:

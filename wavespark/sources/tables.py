@@ -13,7 +13,7 @@ _S, _D, _L = T.StringType(), T.DoubleType(), T.LongType()
 
 _COMMON = [
     ("response_id", _L),
-    ("received_at", T.TimestampNTZType()),
+    ("received_at", T.TimestampType()),
     ("submitted_raw", _S),
     ("age", _D),
     ("gender", _S),
@@ -48,7 +48,7 @@ UPLOAD_LINES_SCHEMA = _schema(
     [
         ("upload_id", _L),
         ("file_name", _S),
-        ("uploaded_at", T.TimestampNTZType()),
+        ("uploaded_at", T.TimestampType()),
         ("line_no", T.IntegerType()),
         ("line", _S),
     ]
@@ -93,16 +93,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_waves(spark: SparkSession, root: str, years=(2018, 2019, 2020)) -> dict[int, DataFrame]:
     return {y: read_table(spark, root, f"survey_{y}") for y in years}
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scans yield fewer partitions than there are cores.
-
-    A small table stored as one row group per file is read by one task per
-    file, which leaves most cores idle during CPU-heavy parsing. Large inputs
-    split into many more partitions than cores and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -8,21 +8,22 @@ Readers take, for every part, the path of its newest commit. Hence:
 * readers never see a mix of two runs;
 * a run that stops before its commit leaves the table as it was, and a rerun
   simply commits again (its earlier partial folder is never read);
-* replacing one part (a wave, a bucket of keys) leaves the other parts alone;
+* replacing one part (a wave) leaves the other parts alone, and a commit can
+  drop the parts that it supersedes;
 * a commit may carry a tag (a streaming batch id), so a replayed batch can
   see that it was already committed and skip.
 
-Superseded folders are kept; removing them is left to a retention job.
+The log is searched by Spark; only the names of the live parts reach the
+driver. Superseded folders are kept; removing them is left to a retention job.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -30,129 +31,53 @@ LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("txn", T.StringType()),
         T.StructField("part", T.StringType()),
-        T.StructField("path", T.StringType()),
+        T.StructField("path", T.StringType()),  # NULL: the part was dropped
         T.StructField("fmt", T.StringType()),
         T.StructField("tag", T.StringType()),
     ]
 )
 
 
-@dataclass
-class Part:
-    """One part of a commit: the frame, its writer format and writer options."""
-
-    df: DataFrame
-    fmt: str = "parquet"
-    options: dict = field(default_factory=dict)
-    partition_by: list[str] = field(default_factory=list)
-
-
 class VersionedTable:
-    """A versioned table with one writer at a time.
-
-    The commit log is read once per object and then extended by this object's
-    own commits, so a long-running writer (a stream) does not re-list the log
-    for every micro-batch. Readers that must see other writers' commits create
-    a fresh object.
-    """
+    """A versioned table with one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list[tuple] | None = None
-
-    # -- log -------------------------------------------------------------
-    def log(self) -> DataFrame:
-        return self.spark.createDataFrame(self._log_entries(), LOG_SCHEMA)
-
-    def _log_entries(self) -> list[tuple]:
-        if self._entries is None:
-            try:
-                df = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
-                self._entries = [tuple(r) for r in df.collect()]
-            except AnalysisException:
-                self._entries = []
-        return self._entries
-
-    def _current(self) -> dict[str, tuple]:
-        newest: dict[str, tuple] = {}
-        for seq, txn, part, path, fmt, tag in self._log_entries():
-            if part not in newest or (seq, txn) > newest[part][:2]:
-                newest[part] = (seq, txn, path, fmt)
-        return newest
-
-    def current(self) -> DataFrame:
-        """(part, path, fmt, seq) of the newest commit of every part."""
-        rows = [(part, path, fmt, seq) for part, (seq, _txn, path, fmt) in sorted(self._current().items())]
-        return self.spark.createDataFrame(rows, "part string, path string, fmt string, seq bigint")
 
-    def has_tag(self, tag: str) -> bool:
-        return any(e[5] == tag for e in self._log_entries())
-
-    def paths_where(self, keep) -> dict[str, str]:
-        """Current paths of the parts whose name satisfies `keep`."""
-        return {p: v[2] for p, v in self._current().items() if p != "_empty" and keep(p)}
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def read_where(self, schema: T.StructType, keep) -> DataFrame:
-        paths = list(self.paths_where(keep).values())
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def has_tag(self, tag: str) -> bool:
+        return not self._log().where(F.col("tag") == tag).isEmpty()
 
     def paths(self, parts: list[str] | None = None) -> dict[str, str]:
-        cur = self._current()
-        wanted = cur.keys() if parts is None else [p for p in parts if p in cur]
-        return {p: cur[p][2] for p in wanted if p != "_empty"}
-
-    def _append_log(self, rows: list[tuple]) -> None:
-        seq = rows[0][0]
-        txn = rows[0][1]
-        log_df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        log_df.write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
-        self._log_entries().extend(rows)
-
-    # -- read / write ----------------------------------------------------
-    def read(self, schema: T.StructType, parts: list[str] | None = None, fmt: str = "parquet", **options) -> DataFrame:
+        """Folder of the newest commit of every live part, or of those named."""
+        log = self._log()
+        if parts is not None:
+            log = log.where(F.col("part").isin(parts))
+        newest = log.groupBy("part").agg(F.max_by(F.struct("path"), F.struct("seq", "txn")).alias("c"))
+        return {r["part"]: r["path"] for r in newest.select("part", "c.path").where("path IS NOT NULL").collect()}
+
+    def read(self, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
         paths = list(self.paths(parts).values())
         if not paths:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).options(**options)
-        return reader.format(fmt).load(paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, parts: dict[str, Part | DataFrame], tag: str | None = None) -> str:
-        txn = uuid.uuid4().hex
-        entries = []
-        for name, part in parts.items():
-            if isinstance(part, DataFrame):
-                part = Part(part)
-            path = f"{self.root}/data/{txn}/{_safe(name)}"
-            writer = part.df.write.format(part.fmt).options(**part.options)
-            if part.partition_by:
-                writer = writer.partitionBy(*part.partition_by)
-            writer.save(path)
-            entries.append((name, path, part.fmt))
-        seq = time.time_ns()
-        self._append_log([(seq, txn, name, path, fmt, tag) for name, path, fmt in entries])
-        return txn
-
-
-    def commit_partitioned(
-        self, df: DataFrame, column: str, values: list, tag: str | None = None, part_prefix: str = ""
-    ) -> str:
-        """Write df partitioned by `column` in one job and commit each listed value as its own part.
-
-        Part names are `part_prefix` + value. Parts not listed keep their earlier version; all
-        listed parts switch together.
-        """
-        txn = uuid.uuid4().hex
-        path = f"{self.root}/data/{txn}"
-        df.write.partitionBy(column).parquet(path)
-        seq = time.time_ns()
-        rows = [(seq, txn, f"{part_prefix}{v}", f"{path}/{column}={v}", "parquet", tag) for v in values]
-        if not rows:
-            rows = [(seq, txn, "_empty", path, "parquet", tag)]
-        self._append_log(rows)
-        return txn
+    def commit(self, parts: dict[str, DataFrame], tag: str | None = None, drop: list[str] | None = None) -> None:
+        """Write the parts as parquet and switch to them together; the parts in `drop` disappear with the same commit."""
+        written = {}
+        for name, df in parts.items():
+            path = self.new_path(name)
+            df.write.parquet(path)
+            written[name] = (path, "parquet")
+        self.register_many(written, tag, drop)
 
     def new_path(self, name: str) -> str:
         """A fresh folder for something written outside `commit` (a saved model)."""
@@ -162,11 +87,13 @@ class VersionedTable:
         """Commit a folder that was already written completely (e.g. by an ML writer)."""
         self.register_many({part: (path, fmt)}, tag)
 
-    def register_many(self, parts: dict[str, tuple[str, str]], tag: str | None = None) -> None:
+    def register_many(self, parts: dict[str, tuple[str, str]], tag: str | None = None, drop: list[str] | None = None) -> None:
         """Commit several completely written folders together: part -> (path, format)."""
-        seq = time.time_ns()
+        seq = (self._log().agg(F.max("seq")).first()[0] or 0) + 1
         txn = uuid.uuid4().hex
-        self._append_log([(seq, txn, part, path, fmt, tag) for part, (path, fmt) in parts.items()])
+        rows = [(seq, txn, part, path, fmt, tag) for part, (path, fmt) in parts.items()]
+        rows += [(seq, txn, part, None, None, tag) for part in drop or [] if part not in parts]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_log/{seq:020d}-{txn}")
 
 
 def _safe(name: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +10,7 @@ from wavespark.functions.parsing import event_day_utc, event_time_utc
 from wavespark.operators.clean import CLEAN_COLUMNS, clean_columns, keep_rule
 from wavespark.operators.harmonize import WAVE_LAYOUTS, harmonize_wave
 from wavespark.plans.publish import CLEAN_SCHEMA
-from wavespark.plans.upsert import merge_newest
+from wavespark.plans.upsert import append_newest, read_newest
 from wavespark.sources.tables import WAVE_SCHEMAS
 from wavespark.sources.versioned import VersionedTable
 from wavespark.streaming.runner import batch_tag, read_landing, run_until_caught_up
@@ -19,6 +19,10 @@ from wavespark.streaming.runner import batch_tag, read_landing, run_until_caught
 LATEST_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("passes", T.BooleanType())])
 
 
+def _newest() -> Column:
+    return F.col("received_at")
+
+
 def clean_response_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -26,7 +30,6 @@ def clean_response_stream(
     table_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    n_buckets: int = 16,
     schema: T.StructType = WAVE_SCHEMAS[2020],
 ) -> DataFrame:
     """Cleaned 2020 responses, one row per response whose newest version passes the rules.
@@ -36,18 +39,17 @@ def clean_response_stream(
     arriving late never replaces a newer one. Lateness never discards a row.
     """
     table = VersionedTable(spark, f"{table_root}/latest")
-    tz = spark.conf.get("spark.sql.session.timeZone")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(spark, checkpoint_dir, batch_id)
         if table.has_tag(tag):
             return
-        h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020], tz)
+        h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020])
         rows = clean_columns(h, size_rules).withColumn("passes", F.coalesce(keep_rule(), F.lit(False)))
-        merge_newest(table, rows, LATEST_SCHEMA, "response_id", lambda: F.col("received_at"), n_buckets, tag=tag)
+        append_newest(table, rows, LATEST_SCHEMA, "response_id", _newest, tag)
 
     run_until_caught_up(read_landing(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir)
-    return table.read(LATEST_SCHEMA).where(F.col("passes")).select(*CLEAN_COLUMNS)
+    return read_newest(table, LATEST_SCHEMA, "response_id", _newest).where(F.col("passes")).select(*CLEAN_COLUMNS)
 
 
 VERSION_SCHEMA = T.StructType(
@@ -74,20 +76,17 @@ def daily_response_stream(
 ) -> DataFrame:
     """Responses, on-time versions and late versions per UTC submission day.
 
-    Every micro-batch appends its distinct versions, filed by day, then
-    recounts only the days it touched and replaces those days' rows in the
-    daily table. Repeats across batches collapse when a day is counted, so the
-    result does not depend on how the stream was divided.
+    Every micro-batch appends its distinct versions, as four narrow columns.
+    Repeats across batches collapse when the days are counted, on reading, so
+    the result does not depend on how the stream was divided.
     """
     versions = VersionedTable(spark, f"{table_root}/versions")
-    daily = VersionedTable(spark, f"{table_root}/daily")
-    tz = spark.conf.get("spark.sql.session.timeZone")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(spark, checkpoint_dir, batch_id)
-        if daily.has_tag(tag):
+        if versions.has_tag(tag):
             return
-        h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020], tz)
+        h = harmonize_wave(batch.select(*schema.fieldNames()), WAVE_LAYOUTS[2020])
         event = event_time_utc("submitted_raw", "/")
         v = (
             h.dropDuplicates(["response_id", "received_at"])
@@ -98,40 +97,11 @@ def daily_response_stream(
                 event_day_utc("submitted_raw", "/").alias("day"),
                 ((F.unix_micros("received_at") - F.unix_micros(event)) > lateness_seconds * 1_000_000).alias("late"),
             )
-            .persist()
         )
-        try:
-            days = sorted(str(r[0]) for r in v.select("day").distinct().collect())
-            # Parts are named <batch>/<day>, so a replayed batch overwrites its own parts only.
-            versions.commit_partitioned(v.withColumn("day_part", F.col("day")), "day_part", days, part_prefix=f"{tag}/")
-        finally:
-            v.unpersist()
-        touched = set(days)
-        day_versions = versions.read_where(VERSION_SCHEMA, lambda part: part.split("/", 1)[1] in touched)
-        # The recounted days of this batch, as one small file; newer batches supersede older rows per day.
-        counts = daily_counts(day_versions).withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
-        daily.commit({tag: counts}, tag=tag)
+        versions.commit({tag: v}, tag)
 
     run_until_caught_up(read_landing(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir)
-    return newest_daily_rows(daily.read(DAILY_SCHEMA))
-
-
-DAILY_COLUMNS = ["day", "responses", "versions", "late_versions"]
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("responses", T.LongType()),
-        T.StructField("versions", T.LongType()),
-        T.StructField("late_versions", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def newest_daily_rows(rows: DataFrame) -> DataFrame:
-    """Per day, the counts of the latest batch that recounted it."""
-    newest = rows.groupBy("day").agg(F.max_by(F.struct(*DAILY_COLUMNS[1:]), "batch_id").alias("c"))
-    return newest.select("day", *[F.col(f"c.{c}").alias(c) for c in DAILY_COLUMNS[1:]])
+    return daily_counts(versions.read(VERSION_SCHEMA))
 
 
 def daily_counts(versions: DataFrame) -> DataFrame:

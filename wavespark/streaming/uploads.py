@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wavespark.operators import uploads as U
-from wavespark.plans.uploads import WAVE_TABLE_SCHEMA, _wave_order
-from wavespark.plans.upsert import merge_newest
+from wavespark.plans.uploads import add_uploads, merged_wave, seed_wave
 from wavespark.sources.tables import UPLOAD_LINES_SCHEMA
 from wavespark.sources.versioned import VersionedTable
 from wavespark.streaming.runner import batch_tag, read_landing, run_until_caught_up
@@ -20,7 +19,6 @@ def ingest_upload_stream(
     table_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    n_buckets: int = 16,
     schema: T.StructType = UPLOAD_LINES_SCHEMA,
 ) -> DataFrame:
     """Upsert every arrived upload file into the wave table; malformed lines are quarantined.
@@ -31,8 +29,7 @@ def ingest_upload_stream(
     """
     table = VersionedTable(spark, f"{table_root}/wave")
     quarantine = VersionedTable(spark, f"{table_root}/quarantine")
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    merge_newest(table, U.survey_candidates(wave, tz), WAVE_TABLE_SCHEMA, "response_id", _wave_order, n_buckets, tag="seed")
+    seed_wave(table, wave)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(spark, checkpoint_dir, batch_id)
@@ -42,10 +39,9 @@ def ingest_upload_stream(
         try:
             # Same part name on replay, so a repeated quarantine write replaces the earlier one.
             quarantine.commit({tag: U.quarantined_lines(tokens)})
-            parsed = U.parsed_rows(tokens, tz)
-            merge_newest(table, U.upload_candidates(parsed), WAVE_TABLE_SCHEMA, "response_id", _wave_order, n_buckets, tag=tag)
+            add_uploads(table, U.parsed_rows(tokens), tag)
         finally:
             tokens.unpersist()
 
     run_until_caught_up(read_landing(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir)
-    return table.read(WAVE_TABLE_SCHEMA).select(*U.MERGED_COLUMNS)
+    return merged_wave(table)
