@@ -55,3 +55,10 @@ def test_pipeline_fits_on_training_rows_and_scales(spark):
     median = train_experience[(len(train_experience) + 1) // 2 - 1]
     assert out[3].f[5] == median
     assert all(len(r.s) == 6 for r in out)
+
+
+def test_a_category_with_one_training_value_adds_no_entries(spark):
+    rows = [("Senior", "10-50", "Product", 1.0, 30, 5, 20, 10.0), ("Junior", "10-50", "Product", 0.0, 40, 9, 30, 20.0)]
+    df = spark.createDataFrame(rows, "level string, company_size string, company_type string, gender double, age int, experience int, vacation_days int, total_comp_prev double")
+    stages = FE.fit_feature_stages(df, FE.PAY_FEATURES)
+    assert {len(r.features) for r in stages.transform(df).collect()} == {1 + 3}

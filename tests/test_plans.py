@@ -20,9 +20,16 @@ def test_harmonize_and_clean_have_no_shuffle_and_no_python(spark, data_root):
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_small_inputs_are_spread_over_all_cores(spark, data_root):
-    h = I.harmonized(spark, f"{data_root}/sf0.001")
-    assert h.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_medians_join_on_spread_keys_without_broadcasts(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (survey.median_total_pay, survey.experience_pay_curve):
+            plan = _plan(job(spark, f"{data_root}/sf0.001"))
+            assert "NestedLoop" not in plan and "Cartesian" not in plan
+            assert "_salt" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_filters_on_answers_reach_the_scan_and_prune_waves(spark, data_root):
@@ -36,9 +43,10 @@ def test_filters_on_answers_reach_the_scan_and_prune_waves(spark, data_root):
 
 def test_outlier_filter_sits_directly_on_each_scan(spark, data_root):
     lines = _plan(survey.drop_outliers(spark, f"{data_root}/sf0.001")).split("\n")
-    filters = [i for i, line in enumerate(lines) if "+- Filter" in line]
+    steps = [line for line in lines if "ColumnarToRow" not in line]
+    filters = [i for i, line in enumerate(steps) if " Filter " in line]
     assert len(filters) == 3
-    assert all("FileScan parquet" in lines[i + 1] for i in filters)
+    assert all("FileScan parquet" in steps[i + 1] for i in filters)
 
 
 def test_columns_are_pruned_at_the_scan(spark, data_root):

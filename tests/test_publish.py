@@ -1,11 +1,10 @@
 """Publishing is all-or-nothing and reruns leave exactly one copy."""
 
-from pyspark.sql import functions as F
-
 from wavespark.operators.harmonize import harmonize_waves
 from wavespark.plans import inputs as I
 from wavespark.plans.publish import CLEAN_SCHEMA, UNIFIED_SCHEMA, load_wave, publish_cleaned
-from wavespark.plans.uploads import WAVE_TABLE_SCHEMA, upsert_uploads
+from wavespark.plans.uploads import WAVE_TABLE_SCHEMA, add_uploads, merged_wave, seed_wave
+from wavespark.plans.upsert import compact
 from wavespark.sources.csv_io import read_csv
 from wavespark.sources.versioned import VersionedTable
 
@@ -52,9 +51,12 @@ def test_upload_merge_rerun_leaves_the_table_unchanged(spark, data_root, scratch
     parsed = U.parsed_rows(U.tokenize_uploads(lines))
     wave = read_table(spark, root, "survey_2020")
     table = VersionedTable(spark, f"{scratch}/wave")
-    once = _sorted(upsert_uploads(spark, table, wave, parsed))
-    twice = _sorted(upsert_uploads(spark, VersionedTable(spark, f"{scratch}/wave"), wave, parsed))
-    assert once == twice
-    merged = VersionedTable(spark, f"{scratch}/wave").read(WAVE_TABLE_SCHEMA)
-    assert merged.groupBy("response_id").count().where(F.col("count") > 1).count() == 0
-    assert merged.select("response_id").distinct().count() == wave.select("response_id").union(parsed.select("response_id")).distinct().count()
+    for _ in range(2):
+        seed_wave(table, wave)
+        add_uploads(table, parsed)
+        merged = merged_wave(table)
+        once = _sorted(merged)
+        assert merged.count() == wave.select("response_id").union(parsed.select("response_id")).distinct().count()
+    compact(table, WAVE_TABLE_SCHEMA, "response_id", U.candidate_order)
+    assert len(table.paths()) == 1
+    assert _sorted(merged_wave(table)) == once

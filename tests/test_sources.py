@@ -4,10 +4,12 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wavespark.sources.csv_io import read_csv, write_csv
-from wavespark.sources.tables import WAVE_SCHEMAS, read_declared
+from wavespark.sources.tables import WAVE_SCHEMAS, read_declared, read_waves
 from wavespark.sources.versioned import VersionedTable
+from wavespark.sources.wave_csv import WAVE_HEADERS, read_wave_csv
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):
@@ -46,10 +48,26 @@ def test_versioned_table_commit_replace_and_tags(spark, scratch):
     assert t.has_tag("batch-1") and not t.has_tag("batch-2")
 
 
-def test_commit_partitioned_switches_listed_parts(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/vp")
-    df = spark.range(0, 20).withColumn("b", (F.col("id") % 4).cast("int"))
-    t.commit_partitioned(df, "b", [0, 1, 2, 3])
-    t.commit_partitioned(df.where("b = 1").withColumn("id", F.col("id") + 1000), "b", [1])
-    ids = sorted(r.id for r in t.read(spark.range(1).schema).collect())
-    assert len(ids) == 20 and 1001 in ids and 1 not in ids
+def test_wave_csv_finds_columns_by_header(spark, data_root, scratch):
+    for year, wave in read_waves(spark, f"{data_root}/odd").items():
+        named = wave.withColumnsRenamed(WAVE_HEADERS[year])
+        shuffled = named.select(F.lit("x").alias("Another question"), *[F.col(f"`{c}`") for c in reversed(named.columns)])
+        write_csv(shuffled, f"{scratch}/{year}")
+        texts = [f.name for f in wave.schema.fields if f.dataType.typeName() == "string"]
+        want = wave.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+        got = read_wave_csv(spark, f"{scratch}/{year}", year)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        write_csv(shuffled.drop("City"), f"{scratch}/{year}-incomplete")
+        with pytest.raises(KeyError, match="City"):
+            read_wave_csv(spark, f"{scratch}/{year}-incomplete", year)
+
+
+def test_received_at_is_the_same_instant_in_any_session_zone(spark, scratch):
+    # Half past midnight and half past one UTC fall into the hour that Berlin repeats in autumn.
+    spark.sql("SELECT TIMESTAMP_NTZ '2020-10-25 00:30:00' AS received_at UNION ALL SELECT TIMESTAMP_NTZ '2020-10-25 01:30:00'").write.parquet(f"{scratch}/t")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        t = read_declared(spark, f"{scratch}/t", T.StructType([WAVE_SCHEMAS[2018]["received_at"]]))
+        assert sorted(r[0] for r in t.select(F.unix_seconds("received_at")).collect()) == [1603585800, 1603589400]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from _checks.streaming import stream_jobs as J
 from wavespark.operators.clean import clean_responses
 from wavespark.operators.dedup import latest_versions
 from wavespark.operators.harmonize import harmonize_waves
@@ -38,7 +37,7 @@ def test_clean_stream_matches_batch_for_any_division_and_restart(spark, data_roo
 
 def test_daily_stream_does_not_depend_on_division(spark, data_root, scratch):
     root = f"{data_root}/odd"
-    J.stage_wave_2020(spark, root, f"{scratch}/landing")
+    read_table(spark, root, "survey_2020").repartition(6).write.parquet(f"{scratch}/landing")
     one = daily_response_stream(spark, f"{scratch}/landing", f"{scratch}/t1", f"{scratch}/c1", 1)
     many = daily_response_stream(spark, f"{scratch}/landing", f"{scratch}/t2", f"{scratch}/c2", 1000)
     assert _rows(one) == _rows(many)
@@ -47,7 +46,8 @@ def test_daily_stream_does_not_depend_on_division(spark, data_root, scratch):
 
 def test_upload_stream_matches_batch_merge(spark, data_root, scratch):
     root = f"{data_root}/odd"
-    J.stage_uploads(spark, root, f"{scratch}/landing")
+    # One file per upload, as they arrive.
+    read_table(spark, root, "upload_lines").repartition("upload_id").write.partitionBy("upload_id").parquet(f"{scratch}/landing")
     wave = read_table(spark, root, "survey_2020")
     got = ingest_upload_stream(spark, f"{scratch}/landing", wave, f"{scratch}/table", f"{scratch}/ckpt", 2)
     want = merge_uploads_into_wave(spark, root)
@@ -55,3 +55,14 @@ def test_upload_stream_matches_batch_merge(spark, data_root, scratch):
     # A restart over the same files and checkpoint leaves the table as it is.
     again = ingest_upload_stream(spark, f"{scratch}/landing", wave, f"{scratch}/table", f"{scratch}/ckpt", 2)
     assert _rows(again) == _rows(want)
+
+
+def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark, data_root, scratch):
+    wave = read_table(spark, f"{data_root}/odd", "survey_2020")
+    rules = I.rules(spark, f"{data_root}/odd", "company_size")
+    first, second = wave.where("response_id % 2 = 0"), wave.where("response_id % 2 <> 0")
+    for n, part in enumerate((first, second)):
+        part.write.parquet(f"{scratch}/landing{n}")
+        got = clean_response_stream(spark, f"{scratch}/landing{n}", rules, f"{scratch}/table", f"{scratch}/checkpoint{n}")
+    want = clean_responses(latest_versions(harmonize_waves({2020: wave}), count_versions=None), rules)
+    assert _rows(got) == _rows(want)

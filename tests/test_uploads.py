@@ -8,6 +8,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from wavespark.operators import uploads as U
+from wavespark.operators.dedup import latest_versions
 from wavespark.sources.tables import UPLOAD_LINES_SCHEMA
 
 HEADER = '﻿Response ID,Submitted at,Age,Gender,City,"Role ",Years,Level,Lang,Size,Type,Base,"Bonus, equity",Prev,"Prev bonus, equity",Vacation,Tech'
@@ -68,5 +69,5 @@ def test_newest_candidate_tie_rules(spark):
     answers = [c for c in U.MERGED_COLUMNS[3:]]
     for c in answers:
         df = df.withColumn(c, F.col("tag") if c == "city" else F.lit(None).cast("double" if c in ("age", "salary", "salary_prev") else "string"))
-    got = {r.response_id: r.city for r in U.newest_candidates(df).collect()}
+    got = {r.response_id: r.city for r in latest_versions(df, "response_id", U.candidate_order(), count_versions=None).collect()}
     assert got == {1: "upload5-line3", 2: "newer survey"}

@@ -570,3 +570,68 @@ GROUP BY {c} HAVING count(*) < 3"""
         for c in ["level", "company_size", "company_type", "work_language", "gender"]
     )
 )
+
+
+# ---------------------------------------------------------------- responses counted once, and their history
+
+_LATEST_CLEAN = _cleaned_all("latest", "latest_all") + f",\nlatest_clean AS (SELECT {CLEAN_COLUMNS} FROM latest_all WHERE {KEEP})"
+
+REFERENCE_SQL["pay_by_company_size"] = q(
+    "SELECT wave, company_size, count(*) AS responses, avg(total_comp) AS mean_total_comp, "
+    "quantile_disc(total_comp, 0.5) AS median_total_comp FROM cleaned GROUP BY wave, company_size"
+)
+REFERENCE_SQL["replace_sentinel"] = q(f"SELECT {HARMONIZED_COLUMNS} FROM (SELECT * REPLACE (CASE WHEN age = 0 THEN 31 ELSE age END AS age) FROM harmonized)")
+REFERENCE_SQL["high_pay_by_quantile"] = q(
+    "SELECT * REPLACE (CASE WHEN total_comp >= threshold THEN 1.0 ELSE 0.0 END AS sal_high) "
+    "FROM model, (SELECT quantile_disc(total_comp, 0.5) AS threshold FROM model)"
+)
+REFERENCE_SQL["tech_pay_premium"] = q_with(
+    _LATEST_CLEAN + ",\nvals AS (SELECT DISTINCT tech FROM latest_clean),\n" + _regex_chain("tech", "vals", "tech"),
+    """SELECT wave, tech_canonical, responses, median_total_comp, wave_median, median_total_comp / wave_median - 1 AS premium
+FROM (SELECT l.wave, coalesce(r.replacement, a.v) AS tech_canonical, count(*) AS responses, quantile_disc(total_comp, 0.5) AS median_total_comp
+      FROM latest_clean l JOIN applied a ON a.src = l.tech
+      LEFT JOIN (SELECT pattern, replacement FROM recode_rules WHERE field = 'tech' AND mode = 'whole') r ON a.v = r.pattern
+      WHERE l.wave IN (2019, 2020) GROUP BY 1, 2 HAVING count(*) >= 30)
+JOIN (SELECT wave, quantile_disc(total_comp, 0.5) AS wave_median FROM latest_clean GROUP BY wave) USING (wave)""",
+)
+REFERENCE_SQL["adjusted_pay_gap"] = q_with(
+    _LATEST_CLEAN
+    + f""",
+once AS (SELECT l.* REPLACE (coalesce(t.replacement, l.company_type) AS company_type) FROM latest_clean l LEFT JOIN type_rules t ON l.company_type = t.pattern),
+men AS (SELECT wave, level, company_type, experience, avg(total_comp) AS as_man FROM once WHERE is_male GROUP BY ALL)""",
+    f"""SELECT wave, count(*) FILTER (WHERE NOT is_male) AS women, count(*) FILTER (WHERE NOT is_male AND as_man IS NOT NULL) AS women_compared,
+       1 - avg(total_comp) FILTER (WHERE NOT is_male) / nullif(avg(total_comp) FILTER (WHERE is_male), 0) AS raw_gap,
+       1 - avg(total_comp) FILTER (WHERE NOT is_male AND as_man IS NOT NULL) / nullif(avg(as_man) FILTER (WHERE NOT is_male), 0) AS adjusted_gap
+FROM once LEFT JOIN men USING (wave, level, company_type, experience)
+WHERE company_type IN ({TYPES}) AND level IN ({LEVELS}) GROUP BY wave""",
+)
+_ANSWER_COLUMNS = [c for c in _H_COLS if c not in ("response_id", "wave", "received_at")]
+REFERENCE_SQL["response_history"] = q_with(
+    "versions AS (SELECT DISTINCT * FROM harmonized)",
+    "SELECT response_id, CAST(row_number() OVER w AS INTEGER) AS version_no, received_at AS valid_from, lead(received_at) OVER w AS valid_to, "
+    "CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in sorted(_ANSWER_COLUMNS))
+    + "], lambda x: x IS NOT NULL) END AS changed, wave, "
+    + ", ".join(_ANSWER_COLUMNS)
+    + " FROM versions WINDOW w AS (PARTITION BY response_id ORDER BY received_at)",
+)
+REFERENCE_SQL["publish_anonymous_responses"] = q_with(
+    _LATEST_CLEAN
+    + """,
+banded AS (SELECT wave, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, is_male, level, lower(nfc_normalize(trim(city))) AS city, total_comp FROM latest_clean),
+blurred AS (SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY wave, age_band, is_male, level, city) >= 5 THEN city END AS city) FROM banded)""",
+    "SELECT * FROM blurred QUALIFY count(*) OVER (PARTITION BY wave, age_band, is_male, level, city) >= 5",
+)
+REFERENCE_SQL["refresh_with_late_uploads"] = f"""WITH {BASE},
+{UPLOAD_CTES},
+{_MERGED},
+newest AS (
+  SELECT {HARMONIZED_COLUMNS}, 'survey' AS source FROM latest WHERE wave < 2020
+  UNION ALL
+  SELECT {_COMMON.format(wave=2020).replace("received_at", "version_at")},
+         {_nn('salary')} + coalesce({_dec('extras_raw')}, 0), {_nn('salary_prev')} + coalesce({_dec('extras_prev_raw')}, 0),
+         vacation_raw, tech, source
+  FROM merged
+),
+{_cleaned_all("newest", "newest_all")}
+SELECT {CLEAN_COLUMNS}, source FROM newest_all JOIN (SELECT response_id, wave, source FROM newest) USING (response_id, wave) WHERE {KEEP}"""
