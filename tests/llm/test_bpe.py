@@ -30,26 +30,28 @@ def test_ids_and_texts_equal_the_tokenizers_library(library, vocabulary):
     rng = random.Random(4)
     letters = "aaeeiot nrs  \n\t'.,!?0159-_ÄßéñÇ漢字😀  \x00\x1c\x85" + "STRL"
     parts = ["<|endoftext|>", "don't", "we'll", "   ", "\n\n\n", "http://x.y/z?a=1", "internationalization", "aaaaaaaaaaaaaaaa", "<|endoftext"]
-    for n in range(1500):
-        text = "".join(rng.choice(parts) if rng.random() < 0.1 else rng.choice(letters) for _ in range(rng.randint(0, 60)))
+    texts = ["".join(rng.choice(parts) if rng.random() < 0.1 else rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(1500)]
+    for text, found in zip(texts, vocabulary.encode(texts), strict=True):
         expected = library.encode(text, add_special_tokens=False).ids
-        assert ids(vocabulary.encode(text)) == expected, text
-        assert vocabulary.decode(vocabulary.encode(text)) == library.decode(expected, skip_special_tokens=False) == text
+        assert ids(found) == expected, text
+        assert vocabulary.decode(found) == library.decode(expected, skip_special_tokens=False) == text
 
 
 def test_both_ways_of_merging_agree_with_the_library_on_long_pieces(library, vocabulary):
     rng = random.Random(5)
-    for n in (2, 60, 128, 129, 700, 3000):
-        piece = "".join(rng.choices("aeinrst", k=n))
-        expected = library.encode(piece, add_special_tokens=False).ids
-        parts = [vocabulary.of_byte[b] for b in piece.encode()]
-        assert vocabulary.merge_short(list(parts)) == vocabulary.merge_long(list(parts)) == expected
+    pieces = ["".join(rng.choices("aeinrst", k=n)) for n in (1, 2, 7, 60, 128, 129, 700, 3000)]
+    expected = [library.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    raw = [piece.encode() for piece in pieces]
+    assert [*map(ids, vocabulary.merge_short(raw))] == [*map(ids, map(vocabulary.merge_long, raw))] == expected
 
 
-def test_memory_of_pieces_is_bounded(vocabulary, monkeypatch):
+def test_memory_of_pieces_is_bounded_and_keeps_what_recurs(vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 10)
-    assert vocabulary.decode(vocabulary.encode(" ".join(map(str, range(500))))) == " ".join(map(str, range(500)))
-    assert len(vocabulary) <= 10
+    for n in range(500):
+        text = f"again {n}"
+        assert vocabulary.decode(*vocabulary.encode([text])) == text
+        assert "again" in vocabulary.recent
+    assert len(vocabulary.recent) + len(vocabulary.older) <= 20
 
 
 def test_round_trip_of_odd_rows(spark, odd_docs, no_docs):
