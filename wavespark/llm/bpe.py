@@ -206,7 +206,8 @@ class BytePairs:
             vocabulary = _vocabulary(content.value)
             return pa.array([ids for _, run in text_chunks(texts) for ids in vocabulary.encode(run.to_pylist())], pa.binary())
 
-        return encode(text)
+        # Declared so, it runs once for all columns made from its result; else the optimizer repeats it in each.
+        return encode.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """String column of the texts that the token ids stand for."""
