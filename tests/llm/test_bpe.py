@@ -64,3 +64,6 @@ def test_round_trip_of_odd_rows(spark, odd_docs, no_docs):
     rows = coded(odd_docs)
     assert len(rows) == odd_docs.count() and coded(no_docs) == []
     assert all(r.back == (r.text or "") and (r.n > 0) == bool(r.text) for r in rows)
+    both = odd_docs.select(pairs.round_trip(F.col("text")).alias("coded")).select("coded.text", bpe.token_count(F.col("coded.ids")).alias("n"))
+    assert sorted(both.collect()) == sorted((r.back, r.n) for r in rows)
+    assert no_docs.select(pairs.round_trip(F.col("text"))).collect() == []

@@ -220,6 +220,22 @@ class BytePairs:
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of each text's token ids and the text decoded from them, made in one pass over the texts."""
+        content = self._content
+
+        @F.arrow_udf("ids binary, text string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            vocabulary = _vocabulary(content.value)
+            runs = [pa.array([], pa.struct({"ids": pa.binary(), "text": pa.string()}))]
+            for _, run in text_chunks(texts):
+                ids = vocabulary.encode(run.to_pylist())
+                back = pa.array([vocabulary.decode(i) for i in ids], pa.string())
+                runs.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], ["ids", "text"]))
+            return pa.concat_arrays(runs)
+
+        return round_trip.asNondeterministic()(text)
+
 
 def token_count(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

@@ -43,12 +43,11 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     `vocabulary` is the path of the vocabulary file, by default the one in the folder $TOKENIZER_DIR.
     """
     pairs = bpe.BytePairs(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    tokens = documents(spark, root).select("doc_id", pairs.encode(F.col("text")).alias("ids"))
-    return tokens.select("doc_id", "ids", pairs.decode(F.col("ids")).alias("decoded")).select(
+    return documents(spark, root).select("doc_id", pairs.round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
-        bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
