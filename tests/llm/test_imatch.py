@@ -29,6 +29,20 @@ def test_copies_near_copies_and_strangers(spark):
     assert (near["half"] > near["other"]).mean() > 0.85
 
 
+def test_half_edited_long_texts_are_nearer_than_strangers(spark):
+    """Made-up texts with thousands of distinct terms each."""
+    rng = random.Random(5)
+    terms = [f"t{i}" for i in range(60_000)]
+    whole = [rng.sample(terms, 7_000) for _ in range(12)]
+    rows = [(" ".join(w), " ".join(w[:3_500] + whole[i - 1][:3_500]), " ".join(whole[i - 1])) for i, w in enumerate(whole)]
+    docs = spark.createDataFrame(rows, "text string, half string, other string")
+    bits = imatch.lexicon(docs)
+    prints = docs.select(*[imatch.fingerprint(F.col(c), bits).alias(c) for c in docs.columns])
+    near = prints.select(*[imatch.likeness(F.col("text"), F.col(c)).alias(c) for c in docs.columns[1:]]).toPandas()
+    assert (near["half"] > 0).all()
+    assert near["half"].mean() > 2 * near["other"].mean()
+
+
 def test_only_terms_within_the_band_count(spark):
     rows = [(i, f"everywhere band{i % 10} single{i}") for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -8,7 +8,8 @@ few terms still agree on all subsets that those terms don't belong to.
 
 The subsets come in levels: each level has `SLICES` disjoint ones, and each
 level holds half the terms of the one before. A short text is told by the dense
-levels, a long one by the sparse ones.
+levels, a long one by the sparse ones. There are so many levels that even of a
+text with tens of thousands of terms, the sparsest subsets hold about one each.
 
 Document frequencies are counted over all documents, by a hash of the term into
 a fixed number of buckets. So the lexicon is a bit map of fixed size, whatever
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 MOST_DOCS, LEAST_DOCS = 0.2, 0.001
 BUCKETS = 1 << 20
 SLICES = 32
-LEVELS = 4
+LEVELS = 11
 _WIDTH = 4
 
 
@@ -69,18 +70,27 @@ def fingerprint(text: Column, bits: list[int]) -> Column:
         return _once(F.filter(terms, in_lexicon), lambda known: F.array_sort(F.when(F.size(known) > 0, known).otherwise(terms)))
 
     def digits(members: Column) -> Column:
-        value = F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(members), F.lit(65535)) + 1)), _WIDTH, "0")
+        value = F.substring(F.hex(F.pmod(F.xxhash64(members), F.lit(65535)) + (1 + (1 << 4 * _WIDTH))), 2, _WIDTH)
         return F.when(F.size(members) == 0, "0" * _WIDTH).otherwise(value)
 
-    def subsets(terms: Column) -> Column:
-        of = lambda i: _once(F.filter(terms, lambda t: F.shiftright(t, 24).bitwiseAND(F.lit(SLICES - 1)) == i), digits)
-        return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long")), of), "")
-
-    def thin(terms: Column, level: int) -> Column:
-        return F.filter(terms, lambda t: F.shiftright(t, 40).bitwiseAND(F.lit((1 << level) - 1)) == 0)
+    def part(terms: Column, shift: int, count: int, use: Callable[[Column], Column]) -> Column:
+        """`use` of the terms of each value that the bits from `shift` on can have, joined."""
+        of = lambda i: _once(F.filter(terms, lambda t: F.shiftright(t, shift).bitwiseAND(F.lit(count - 1)) == i), use)
+        return F.array_join(F.transform(F.array(*[F.lit(i).cast("long") for i in range(count)]), of), "")
 
-    levels = lambda terms: F.array_join(F.transform(F.array(*[thin(terms, n) for n in range(LEVELS)]), subsets), "")
-    return _once(_terms(text), lambda terms: _once(chosen(terms), levels))
+    def subsets(terms: Column) -> Column:
+        # In two steps, so that a term is looked at 12 times instead of 32.
+        few = lambda some: F.when(F.size(some) == 0, "0" * (8 * _WIDTH)).otherwise(part(some, 24, 8, digits))
+        return part(terms, 27, SLICES // 8, few)
+
+    def levels(terms: Column, level: int = 0) -> Column:
+        if level == LEVELS:
+            return F.lit("")
+        half = F.filter(terms, lambda t: F.shiftright(t, 40 + level).bitwiseAND(F.lit(1)) == 0)
+        rest = F.concat(subsets(terms), _once(half, lambda fewer: levels(fewer, level + 1)))
+        return F.when(F.size(terms) == 0, "0" * (_WIDTH * SLICES * (LEVELS - level))).otherwise(rest)
+
+    return _once(_terms(text), lambda terms: _once(chosen(terms), lambda known: F.lower(levels(known))))
 
 
 def likeness(one: Column, other: Column) -> Column:
