@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -68,6 +70,52 @@ def test_every_link_within_four_bits_is_found_and_no_other(spark):
     assert reach(range(len(prints)), ties) == reach(range(len(prints)), linked)
 
 
+@pytest.mark.parametrize("max_bits", [3, 4])
+def test_midpoints_find_every_link_and_no_other(spark, max_bits):
+    rng = random.Random(4)
+    prints = [rng.getrandbits(64) for _ in range(20)]
+    prints += [p ^ sum(1 << b for b in rng.sample(range(64), n)) for p in prints for n in (2, 3, 4, 5)]
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    found = simhash_dedup.midpoint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), max_bits).collect()
+    ties = [(signed.index(r.low), signed.index(r.high)) for r in found]
+    linked = [(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits]
+    assert reach(range(len(prints)), ties) == reach(range(len(prints)), linked)
+
+
+def test_a_crowded_key_is_passed_on_without_comparing_its_pairs():
+    def batch(bits, fps):
+        n = len(fps)
+        return pa.RecordBatch.from_arrays([pa.array(fps), pa.array(fps), pa.array([0] * n, pa.int32()), pa.array([bits] * n)], ["rep", "fp", "pair", "bits"])
+
+    crowd = [batch(1, list(range(i, i + 50))) for i in range(0, 1000, 50)]
+    found = pa.Table.from_batches(simhash_dedup.compare_keys(iter([batch(0, [5000, 5001]), *crowd, batch(2, [6000, 6001])]), 4, 100))
+    rows = found.to_pylist()
+    assert sorted(r["fp"] for r in rows if r["b"] is None) == list(range(1000))
+    assert [(r["a"], r["b"]) for r in rows if r["b"] is not None] == [(5001, 5000), (6001, 6000)]
+
+
+def test_links_are_handed_over_in_parts(monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "HELD", 500)
+    parts = list(simhash_dedup.linked_neighbours(np.zeros(200, dtype=np.int64), np.arange(200, dtype=np.uint64), 8))
+    assert sum(len(left) for left, _ in parts) == 200 * 199 // 2
+    assert max(len(left) for left, _ in parts) < 700
+
+
+def test_crowded_and_other_keys_together(spark):
+    rng = random.Random(6)
+    prints = [*range(0, 1 << 12, 3), *(rng.getrandbits(63) for _ in range(200))]
+    prints += [p ^ 0b1011 << 40 for p in prints[-200:]]
+    groups = spark.createDataFrame([(f"r{i}", p) for i, p in enumerate(prints)], "rep string, fp long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        ties = [tuple(r) for r in simhash_dedup.fingerprint_links(groups, crowd=200).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    linked = [(f"r{a}", f"r{b}") for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    names = [f"r{i}" for i in range(len(prints))]
+    assert reach(names, ties) == reach(names, linked)
+
+
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (100, 101)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

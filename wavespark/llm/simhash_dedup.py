@@ -12,6 +12,12 @@ fingerprints whose distances to one reference differ by more than `max_bits`
 cannot link (triangle inequality), so most pairs are discarded from the table
 alone, and the rest are verified bit by bit.
 
+Blocks that very many fingerprints agree on are not compared pair by pair. Their
+fingerprints meet at midpoints instead: two that differ in four bits are both two
+bits away from some third value, so each is listed under every value that near,
+and those listed together are tied. That takes the same work for each
+fingerprint, however many there are, and spreads over all tasks.
+
 Equal fingerprints are merged before any comparison, and a task passes on only
 what ties its fingerprints together (one row each), not the pairs, so a large
 group of copies or near copies stays as small as its distinct fingerprints.
@@ -25,6 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +49,9 @@ BITS = 64
 #: Reference fingerprints; random ones are about 32 bits from most fingerprints, with a wide spread.
 REFERENCES = np.random.default_rng(64).integers(0, 1 << 64, 12, dtype=np.uint64)
 
+#: Links and labelled fingerprints that a task holds before it folds them or passes them on.
+HELD = 1 << 20
+
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint of one text. Repeated shingles count repeatedly; a short text is one shingle."""
@@ -79,13 +89,13 @@ def _block_keys(fp: str, max_bits: int) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("pair"), F.col(fp).bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
 
 
-def linked_neighbours(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of fingerprints that link, among those with one key. `keys` is sorted.
+def linked_neighbours(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of fingerprints that link, among those with one key, a limited number at a time. `keys` is sorted.
 
     Row i is compared with row i + 1, then i + 2, and so on while any keys still agree.
     """
     table = np.bitwise_count(fps[:, None] ^ REFERENCES[None, :]).astype(np.int8)
-    left, right = [], []
+    left, right, held = [], [], 0
     at, step = np.arange(len(fps)), 1
     while True:
         at = at[at < len(fps) - step]
@@ -98,59 +108,159 @@ def linked_neighbours(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple
         near = near[np.bitwise_count(fps[near] ^ fps[near + step]) <= max_bits]
         left.append(near)
         right.append(near + step)
+        held += len(near)
+        if held >= HELD:
+            yield np.concatenate(left), np.concatenate(right)
+            left, right, held = [], [], 0
         step += 1
-    none = np.zeros(0, dtype=np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+    if held:
+        yield np.concatenate(left), np.concatenate(right)
 
 
-def tie(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of n nodes, the smallest node that the links reach from it."""
-    label = np.arange(n)
+def tie(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node, the smallest node that it reaches over the links and over the labels it had."""
     while True:
         low = np.minimum(label[left], label[right])
         new = label.copy()
         np.minimum.at(new, label[left], low)
         np.minimum.at(new, label[right], low)
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
         new = new[new]
         if np.array_equal(new, label):
             return label
         label = new
 
 
-def fingerprint_links(groups: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): links that connect everything that links directly. `groups` has (rep, fp), one row per fingerprint."""
+def flips(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of up to half of `max_bits` bits (rounded up), and whether each is within the half rounded down."""
+    masks = [(sum(1 << b for b in bits), n <= max_bits // 2) for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(BITS), n)]
+    return np.array([m for m, _ in masks], dtype=np.uint64), np.array([inner for _, inner in masks])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A partition is sorted by key. Whole keys are worked off as soon as the next key begins.
-        waiting: list[pa.RecordBatch] = []
-
-        def work(rows: pa.Table) -> pa.RecordBatch:
-            keys = rows["pair"].to_numpy().astype(np.int64), rows["bits"].to_numpy()
-            new = np.concatenate(([False], (np.diff(keys[0]) != 0) | (keys[1][1:] != keys[1][:-1])))
-            left, right = linked_neighbours(np.cumsum(new), rows["fp"].to_numpy().view(np.uint64), max_bits)
-            # Rows of one fingerprint under several keys are one node.
-            _, first, node = np.unique(rows["fp"].to_numpy(), return_index=True, return_inverse=True)
-            label = tie(len(first), node[left], node[right])
-            tied = np.flatnonzero(label != np.arange(len(first)))
-            rep = rows["rep"].combine_chunks()
-            return pa.RecordBatch.from_arrays([rep.take(pa.array(first[tied])), rep.take(pa.array(first[label[tied]]))], ["a", "b"])
 
-        for batch in batches:
+def crowd_size(max_bits: int) -> int:
+    """Fingerprints under one key from which listing midpoints is less work than comparing every pair."""
+    return 4 * sum(comb(BITS, n) for n in range((max_bits + 1) // 2 + 1))
+
+
+def compare_keys(batches: Iterator[pa.RecordBatch], max_bits: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    """(a, b, fp) from rows (rep, fp, pair, bits) sorted by key: ties a-b, or a fingerprint of a crowded key, with b NULL.
+
+    Whole keys are worked off as soon as the next key begins. A key with more
+    than `crowd` rows waiting is passed on as it comes.
+    """
+
+    def members(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows["rep"], pa.nulls(rows.num_rows, rows["rep"].type), rows["fp"]], ["a", "b", "fp"])
+
+    def work(rows: pa.Table) -> pa.RecordBatch:
+        keys = rows["pair"].to_numpy(), rows["bits"].to_numpy()
+        new = np.concatenate(([False], (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])))
+        # Rows of one fingerprint under several keys are one node.
+        _, first, node = np.unique(rows["fp"].to_numpy(), return_index=True, return_inverse=True)
+        label = np.arange(len(first))
+        for left, right in linked_neighbours(np.cumsum(new), rows["fp"].to_numpy().view(np.uint64), max_bits):
+            label = tie(label, node[left], node[right])
+        tied = np.flatnonzero(label != np.arange(len(first)))
+        rep = rows["rep"].combine_chunks()
+        ends = [rep.take(pa.array(first[tied])), rep.take(pa.array(first[label[tied]]))]
+        return pa.RecordBatch.from_arrays([*ends, pa.nulls(len(tied), pa.int64())], ["a", "b", "fp"])
+
+    waiting: list[pa.RecordBatch] = []
+    last, crowded = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pair, bits = batch["pair"].to_numpy(), batch["bits"].to_numpy()
+        same = 0 if last is None else int(np.count_nonzero((pair == last[0]) & (bits == last[1])))
+        if crowded and same:
+            yield members(batch.slice(0, same))
+            batch, pair, bits = batch.slice(same), pair[same:], bits[same:]
             if not batch.num_rows:
                 continue
-            pair, bits = batch["pair"].to_numpy(), batch["bits"].to_numpy()
-            begins = int(np.flatnonzero((pair == pair[-1]) & (bits == bits[-1]))[0])
-            if begins or (waiting and (waiting[-1]["pair"][-1], waiting[-1]["bits"][-1]) != (batch["pair"][0], batch["bits"][0])):
-                whole = [*waiting, batch.slice(0, begins)]
-                yield work(pa.Table.from_batches(whole))
-                waiting = []
-            waiting.append(batch.slice(begins))
-        if waiting:
-            yield work(pa.Table.from_batches(waiting))
+        begins = int(np.flatnonzero((pair == pair[-1]) & (bits == bits[-1]))[0])
+        if begins or (waiting and not same):
+            yield work(pa.Table.from_batches([*waiting, batch.slice(0, begins)]))
+            waiting = []
+        waiting.append(batch.slice(begins))
+        last, crowded = (pair[-1], bits[-1]), sum(rows.num_rows for rows in waiting) > crowd
+        if crowded:
+            yield from map(members, waiting)
+            waiting = []
+    if waiting:
+        yield work(pa.Table.from_batches(waiting))
+
+
+def midpoint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(low, high): pairs of fingerprints that connect everything that links directly. `fps` has the column fp."""
+    masks, inner = flips(max_bits)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["fp"].to_numpy().view(np.uint64)
+            for some in np.array_split(found, len(found) * len(masks) // HELD + 1):
+                middle = (some[:, None] ^ masks[None, :]).ravel().view(np.int64)
+                columns = [middle, np.tile(~inner, len(some)), np.repeat(some.view(np.int64), len(masks))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["middle", "outer", "fp"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sorted by midpoint, nearest first. All that share one are tied to its first, if that is near enough.
+        ends = np.zeros((2, 0), dtype=np.int64)
+        waiting, held, top = [], 0, None
+
+        def folded() -> np.ndarray:
+            nodes, at = np.unique(np.concatenate([ends, *waiting], axis=1), return_inverse=True)
+            label = tie(np.arange(len(nodes)), *at.reshape(2, -1))
+            tied = np.flatnonzero(label != np.arange(len(nodes)))
+            return np.stack([nodes[label[tied]], nodes[tied]])
+
+        def passed(pairs: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["low", "high"])
 
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            middle, fp = batch["middle"].to_numpy(), batch["fp"].to_numpy()
+            outer = batch["outer"].to_numpy(zero_copy_only=False)
+            if top is not None:
+                middle, outer, fp = (np.concatenate(([t], c)) for t, c in zip(top, (middle, outer, fp)))
+            new = np.concatenate(([True], middle[1:] != middle[:-1]))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            top = middle[first[-1]], outer[first[-1]], fp[first[-1]]
+            ties = ~new & ~outer[first]
+            waiting.append(np.stack([fp[first[ties]], fp[ties]]))
+            held += int(ties.sum())
+            if held >= HELD:
+                ends, waiting, held = folded(), [], 0
+                if ends.shape[1] >= HELD:
+                    yield passed(ends)
+                    ends = ends[:, :0]
+        yield passed(folded())
+
+    listed = fps.mapInArrow(spread, "middle long, outer boolean, fp long")
+    return listed.repartition("middle").sortWithinPartitions("middle", "outer").mapInArrow(fold, "low long, high long").distinct()
+
+
+def fingerprint_links(groups: DataFrame, max_bits: int = MAX_BITS, crowd: int | None = None) -> DataFrame:
+    """(a, b): links that connect everything that links directly. `groups` has (rep, fp), one row per fingerprint.
+
+    Keys with more than `crowd` fingerprints are linked through midpoints.
+    """
+    most = crowd_size(max_bits) if crowd is None else crowd
     keyed = groups.select("rep", "fp", F.explode(_block_keys("fp", max_bits)).alias("key")).select("rep", "fp", "key.pair", "key.bits")
     kind = groups.schema["rep"].dataType.simpleString()
-    return keyed.repartition("pair", "bits").sortWithinPartitions("pair", "bits").mapInArrow(run, f"a {kind}, b {kind}")
+    sorted_keys = keyed.repartition("pair", "bits").sortWithinPartitions("pair", "bits")
+    found = stored(sorted_keys.mapInArrow(lambda batches: compare_keys(batches, max_bits, most), f"a {kind}, b {kind}, fp long"))
+    ties = found.where("fp IS NULL").select("a", "b")
+    crowded = found.where("fp IS NOT NULL").select(F.col("a").alias("rep"), "fp").distinct()
+    if crowded.isEmpty():
+        return ties
+    crowded = stored(crowded)
+    # A fixed number of partitions: a few fingerprints make many rows.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = midpoint_links(crowded.select("fp").repartition(tasks, "fp"), max_bits)
+    low, high = (crowded.select(F.col("fp").alias(end), F.col("rep").alias(name)) for end, name in (("low", "a"), ("high", "b")))
+    return ties.union(pairs.join(low, "low").join(high, "high").select("a", "b"))
 
 
 def near_duplicate_components(
