@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavespark.llm.words import BLANKS
-from wavespark.sources.workspace import checkpoint_root
+from wavespark.sources.workspace import checkpoint_root, run_dir
 
 
 def one_blank(text: str) -> Column:
@@ -18,3 +18,10 @@ def stored(df: DataFrame) -> DataFrame:
     """The rows written to the session's shared checkpoint folder, with their lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The rows as a Parquet table below the session's shared folder, which costs less disk than a checkpoint."""
+    folder = run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -1,4 +1,4 @@
-"""The operators applied to the tables `documents`, `labels` and `conversations` of a folder."""
+"""The operators applied to the tables `documents`, `labels`, `conversations` and `embeddings` of a folder."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavespark.llm import bpe, chat_template, exact_dedup, imatch, mixing, ngram_scores, secrets, simhash_dedup, toxicity, window_dedup
+from wavespark.llm import bpe, chat_template, exact_dedup, imatch, mixing, ngram_scores, secrets, simhash_dedup, toxicity, vector_search, whitening, window_dedup
+from wavespark.llm.token_alignment import TokenAlignment
 from wavespark.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+#: Every so manieth vector, by its id, asks for its nearest neighbours.
+ASKING = 100
 TOXIC_FROM = 0.5
 HOLD_OUT_FOLDS = 5
 
@@ -131,3 +135,39 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     formatted = chat_template.format_conversations(turns)
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common the pairings are in the corpus.
+
+    `tokenizers` is the folder of the vocabulary files, by default $TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    alignment = TokenAlignment(spark, os.path.join(folder, VOCABULARY_FILE), os.path.join(folder, PIECE_MODEL_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.rate_links(alignment.align(documents(spark, root)).withColumn("groups_sha256", digest).drop("groups"))
+
+
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth, searched among all."""
+    vectors = embeddings(spark, root)
+    return vector_search.nearest_rows(vectors, vectors.where(F.col("vec_id") % ASKING == 0))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the directions of largest variance, one row per direction, with figures that describe the fit."""
+    rows, found = whitening.whiten(embeddings(spark, root).select("vec_id", "embedding"))
+    explained = F.array(*[F.lit(e).cast("double") for e in found.explained]) if found else F.array().cast("array<double>")
+    return rows.select("vec_id", "white.deviation", F.posexplode("white.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.n if found else None).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(found.identity_error if found else None).cast("double").alias("identity_error"),
+    )
