@@ -28,6 +28,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,15 @@ CHUNK_BYTES = 16 << 20
 MARKS = (",", "|", ";", "")
 
 
-class PlainVocabulary(bpe.Vocabulary):
-    """The byte-level vocabulary, which reads the strings of special tokens as ordinary text."""
-
-    def split(self, text: str) -> list[str | int]:
-        return bpe.PIECES.findall(text)
+def byte_level(content: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """An encoder for a byte-level vocabulary file that knows no special tokens, and the bytes of each token."""
+    file = bpe.Vocabulary(content)
+    special = {*file.special.values()}
+    made = [token for _, token in sorted(file.merges.values())]
+    if made != sorted(made):
+        raise ValueError("the vocabulary's ids don't follow the order of its merges")
+    ranks = {token: i for i, token in enumerate(file.token_bytes) if token and i not in special}
+    return tiktoken.Encoding("byte-level", pat_str=bpe.PIECES.pattern, mergeable_ranks=ranks, special_tokens={}), file.token_bytes
 
 
 def piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
@@ -53,12 +58,18 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
 
 
+def ended(ends: np.ndarray) -> np.ndarray:
+    """How many tokens have ended at each offset."""
+    marks = np.zeros(ends[-1] + 1, dtype=np.int64)
+    marks[ends] = 1
+    return np.cumsum(marks)
+
+
 def last_of_group(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token of A and of B, the token of B that ends its group. Tokens are given by the offsets where they end."""
     n = len(a_end)
     # The token that holds another's last byte reaches farthest. Where both end together, the one of B is last.
-    to_b = np.searchsorted(b_end, a_end)
-    to_a = np.searchsorted(a_end, b_end)
+    to_b, to_a = ended(b_end)[a_end - 1], ended(a_end)[b_end - 1]
     last = np.concatenate((n + to_b, np.where(a_end[to_a] == b_end, n + np.arange(len(b_end)), to_a)))
     while True:
         farther = last[last]
@@ -71,24 +82,22 @@ class Aligner:
     """Both tokenizers in one process, and the alignment of their tokens."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = PlainVocabulary(vocabulary)
+        self.a, a_bytes = byte_level(vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_bytes = self.a.token_bytes
         self.b_bytes = [piece_bytes(self.b, i) for i in range(self.b.vocab_size())]
-        self.a_size = np.array([*map(len, self.a_bytes)])
-        self.b_size = np.array([*map(len, self.b_bytes)])
+        self.a_size, self.b_size = np.array([*map(len, a_bytes)]), np.array([*map(len, self.b_bytes)])
         self.names = max(len(self.a_size), len(self.b_size))
         self.name = np.array([f"{i}{mark}" for mark in MARKS for i in range(self.names)], dtype=object)
 
     def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The token ids of A and of B; none for a text that one of them changes."""
         none = np.zeros(0, dtype=np.int64)
-        spaced = [" " + t for t in texts]
         a, b = [], []
-        for text, ids, pieces in zip(spaced, self.a.encode(spaced), self.b.encode(texts, num_threads=1), strict=True):
-            own, raw = np.frombuffer(ids, dtype="<u4"), text.encode()
-            same = len(text) > 1 and all(b"".join(map(t.__getitem__, i)) == raw for t, i in ((self.a_bytes, own.tolist()), (self.b_bytes, pieces)))
-            a.append(own.astype(np.int64) if same else none)
+        for text, pieces in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            spaced = " " + text
+            # Tokens of the byte-level vocabulary always spell the text; those of the piece model may not.
+            same = text and b"".join(map(self.b_bytes.__getitem__, pieces)) == spaced.encode()
+            a.append(self.a.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64) if same else none)
             b.append(np.array(pieces, dtype=np.int64) if same else none)
         return a, b
 
@@ -116,8 +125,9 @@ class Aligner:
         names, begin = self.name[order].tolist(), (a_first + b_first).tolist()
 
         # Every token of A meets the tokens of B from that with its first byte to that with its last.
-        first, last = np.searchsorted(b_end, a_end - self.a_size[a], side="right"), np.searchsorted(b_end, a_end)
-        met = last - first + 1
+        before = ended(b_end)
+        first = before[a_end - self.a_size[a]]
+        met = before[a_end - 1] - first + 1
         upto = np.cumsum(met)
         other = np.arange(upto[-1]) - np.repeat(upto - met - first, met)
         n_pairs = len(self.a_size) * len(self.b_size)
