@@ -57,6 +57,16 @@ def test_pipeline_fits_on_training_rows_and_scales(spark):
     assert all(len(r.s) == 6 for r in out)
 
 
+def test_features_are_divided_by_their_deviation_without_centring(spark):
+    """Experience varies, gender is the same for all: its deviation is 0, and so are its scaled values."""
+    rows = [(level, "10-50", "Product", 1.0, 30, years, 20, 10.0) for level, years in (("Senior", 2), ("Senior", 4), ("Junior", 9))]
+    df = spark.createDataFrame(rows, "level string, company_size string, company_type string, gender double, age int, experience int, vacation_days int, total_comp_prev double")
+    scaled = FE.fit_feature_stages(df, FE.PAY_FEATURES).transform(df).orderBy("experience").select(vector_to_array("scaled_features")).collect()
+    # Being Senior is 1, 1, 0 with deviation sqrt(1/3); experience is 2, 4, 9 with deviation sqrt(13). Age doesn't vary either.
+    expected = [(3**0.5, 0.0, 0.0, 2 / 13**0.5), (3**0.5, 0.0, 0.0, 4 / 13**0.5), (0.0, 0.0, 0.0, 9 / 13**0.5)]
+    assert [tuple(r[0]) for r in scaled] == [pytest.approx(e) for e in expected]
+
+
 def test_a_category_with_one_training_value_adds_no_entries(spark):
     rows = [("Senior", "10-50", "Product", 1.0, 30, 5, 20, 10.0), ("Junior", "10-50", "Product", 0.0, 40, 9, 30, 20.0)]
     df = spark.createDataFrame(rows, "level string, company_size string, company_type string, gender double, age int, experience int, vacation_days int, total_comp_prev double")
