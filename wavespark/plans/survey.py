@@ -6,10 +6,8 @@ them collects table rows to the driver.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wavespark.functions.parsing import (
     day_first_date,
@@ -27,6 +25,7 @@ from wavespark.operators.features import FILL_TEXT_COLUMNS, MODEL_COMPANY_TYPES,
 from wavespark.operators.features import prepare_model_table as to_model_rows
 from wavespark.operators.harmonize import union_waves as stack_raw_waves
 from wavespark.operators.quantiles import approx_quantiles, rank_select
+from wavespark.operators.spelling import composed
 from wavespark.operators.weights import rake
 from wavespark.plans import inputs as I
 from wavespark.sources.tables import read_table
@@ -458,20 +457,13 @@ def pay_growth_by_wave(spark: SparkSession, root: str) -> DataFrame:
     return med.select("wave", "n", "median_growth", "mean_growth")
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    import unicodedata
-
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 def city_key(spark: SparkSession, cities: DataFrame) -> DataFrame:
     """(city, key): key is the trimmed, NFC-normalised, lower-cased spelling.
 
     The Python normaliser runs once per distinct spelling, not once per row.
     """
     distinct = cities.select("city").where(F.col("city").isNotNull()).distinct()
-    return distinct.select("city", F.lower(_nfc(F.trim("city"))).alias("key"))
+    return distinct.select("city", F.lower(composed(F.trim("city"))).alias("key"))
 
 
 def city_pay_ranking(spark: SparkSession, root: str, min_rows: int = 30, top: int = 10) -> DataFrame:
