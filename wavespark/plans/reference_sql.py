@@ -574,7 +574,7 @@ GROUP BY {c} HAVING count(*) < 3"""
 
 # ---------------------------------------------------------------- responses counted once, and their history
 
-_LATEST_CLEAN = _cleaned_all("latest", "latest_all") + f",\nlatest_clean AS (SELECT {CLEAN_COLUMNS} FROM latest_all WHERE {KEEP})"
+LATEST_CLEAN = _cleaned_all("latest", "latest_all") + f",\nlatest_clean AS (SELECT {CLEAN_COLUMNS} FROM latest_all WHERE {KEEP})"
 
 REFERENCE_SQL["pay_by_company_size"] = q(
     "SELECT wave, company_size, count(*) AS responses, avg(total_comp) AS mean_total_comp, "
@@ -586,7 +586,7 @@ REFERENCE_SQL["high_pay_by_quantile"] = q(
     "FROM model, (SELECT quantile_disc(total_comp, 0.5) AS threshold FROM model)"
 )
 REFERENCE_SQL["tech_pay_premium"] = q_with(
-    _LATEST_CLEAN + ",\nvals AS (SELECT DISTINCT tech FROM latest_clean),\n" + _regex_chain("tech", "vals", "tech"),
+    LATEST_CLEAN + ",\nvals AS (SELECT DISTINCT tech FROM latest_clean),\n" + _regex_chain("tech", "vals", "tech"),
     """SELECT wave, tech_canonical, responses, median_total_comp, wave_median, median_total_comp / wave_median - 1 AS premium
 FROM (SELECT l.wave, coalesce(r.replacement, a.v) AS tech_canonical, count(*) AS responses, quantile_disc(total_comp, 0.5) AS median_total_comp
       FROM latest_clean l JOIN applied a ON a.src = l.tech
@@ -595,7 +595,7 @@ FROM (SELECT l.wave, coalesce(r.replacement, a.v) AS tech_canonical, count(*) AS
 JOIN (SELECT wave, quantile_disc(total_comp, 0.5) AS wave_median FROM latest_clean GROUP BY wave) USING (wave)""",
 )
 REFERENCE_SQL["adjusted_pay_gap"] = q_with(
-    _LATEST_CLEAN
+    LATEST_CLEAN
     + f""",
 once AS (SELECT l.* REPLACE (coalesce(t.replacement, l.company_type) AS company_type) FROM latest_clean l LEFT JOIN type_rules t ON l.company_type = t.pattern),
 men AS (SELECT wave, level, company_type, experience, avg(total_comp) AS as_man FROM once WHERE is_male GROUP BY ALL)""",
@@ -616,7 +616,7 @@ REFERENCE_SQL["response_history"] = q_with(
     + " FROM versions WINDOW w AS (PARTITION BY response_id ORDER BY received_at)",
 )
 REFERENCE_SQL["publish_anonymous_responses"] = q_with(
-    _LATEST_CLEAN
+    LATEST_CLEAN
     + """,
 banded AS (SELECT wave, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, is_male, level, lower(nfc_normalize(trim(city))) AS city, total_comp FROM latest_clean),
 blurred AS (SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY wave, age_band, is_male, level, city) >= 5 THEN city END AS city) FROM banded)""",

@@ -25,6 +25,7 @@ from wavespark.operators.features import FILL_TEXT_COLUMNS, MODEL_COMPANY_TYPES,
 from wavespark.operators.features import prepare_model_table as to_model_rows
 from wavespark.operators.harmonize import union_waves as stack_raw_waves
 from wavespark.operators.quantiles import approx_quantiles, rank_select
+from wavespark.operators.running import at_rank, running_totals
 from wavespark.operators.spelling import composed
 from wavespark.operators.weights import rake
 from wavespark.plans import inputs as I
@@ -413,13 +414,13 @@ def tech_popularity_by_wave(spark: SparkSession, root: str) -> DataFrame:
     """Canonical technologies ranked by distinct responses per wave."""
     latest = latest_versions(I.harmonized(spark, root, (2019, 2020)), count_versions=None)
     t = latest.where(F.col("tech").isNotNull()).select("wave", canonical_tech(spark, root).alias("tech_canonical"))
-    counts = t.groupBy("wave", "tech_canonical").agg(F.count(F.lit(1)).alias("responses"))
-    per_wave = Window.partitionBy("wave")
-    ranked = Window.partitionBy("wave").orderBy(F.col("responses").desc(), F.col("tech_canonical").asc())
-    return counts.select(
-        "wave", "tech_canonical", "responses",
-        (F.col("responses") / F.sum("responses").over(per_wave)).alias("share"),
-        F.row_number().over(ranked).alias("rank"),
+    counts = t.groupBy("wave", "tech_canonical").agg(F.count(F.lit(1)).alias("responses"), F.lit(1).alias("one"))
+    place = F.struct((-F.col("responses")).alias("fewest_last"), "tech_canonical").alias("place")
+    ranked = running_totals(counts.select("wave", place, "responses", "one"), "wave", "place", ["responses", "one"])
+    return ranked.select(
+        "wave", "place.tech_canonical", "responses",
+        (F.col("responses") / F.col("total_responses")).alias("share"),
+        F.col("upto_one").cast("int").alias("rank"),
     )
 
 
@@ -468,9 +469,11 @@ def city_key(spark: SparkSession, cities: DataFrame) -> DataFrame:
 
 def city_pay_ranking(spark: SparkSession, root: str, min_rows: int = 30, top: int = 10) -> DataFrame:
     """The best-paying cities by median total pay, among cities with at least min_rows rows."""
-    c = I.cleaned(spark, root).where(F.col("city").isNotNull()).select("city", "total_comp")
-    keyed = c.join(city_key(spark, c), "city").select(F.col("key").alias("city"), "total_comp")
-    med = rank_select(keyed, ["city"], "total_comp", 0.5, value_name="median_total_comp", count_name="responses")
+    c = I.cleaned(spark, root).where(F.col("city").isNotNull())
+    counted = c.groupBy("city", "total_comp").agg(F.count(F.lit(1)).alias("c"))
+    keyed = counted.join(city_key(spark, counted), "city").groupBy("key", "total_comp").agg(F.sum("c").alias("c"))
+    med = at_rank(running_totals(keyed, "key", "total_comp", ["c"]), "key", "total_comp", "c", {"median_total_comp": 2})
+    med = med.withColumnsRenamed({"key": "city", "n": "responses"})
     best = med.where(F.col("responses") >= min_rows).orderBy(F.col("median_total_comp").desc(), F.col("city").asc()).limit(top)
     w = Window.orderBy(F.col("median_total_comp").desc(), F.col("city").asc())
     return best.select(F.row_number().over(w).alias("rank"), "city", "responses", "median_total_comp")
@@ -554,12 +557,18 @@ def publish_anonymous_responses(spark: SparkSession, root: str, at_least: int =
     """
     c = clean_latest_responses(spark, root)
     traits = ["wave", "age_band", "is_male", "level", "city"]
-    alike = F.count(F.lit(1)).over(Window.partitionBy(*traits))
-    rows = c.join(city_key(spark, c), "city", "left").select(
+    cities = city_key(spark, c)
+    rows = c.join(cities, "city", "left").select(
         "wave", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "is_male", "level", F.col("key").alias("city"), "total_comp"
     )
-    rare = rows.withColumn("no_city", (alike < at_least) & F.col("city").isNotNull())
-    marked = rare.withColumn("city", F.when(~F.col("no_city"), F.col("city"))).withColumn("withheld", alike < at_least).persist()
+
+    def with_alike(rows: DataFrame) -> DataFrame:
+        """How many rows share a row's traits, counted before they are shuffled."""
+        keyed = rows.withColumn("traits", F.struct(*traits))
+        return keyed.join(keyed.groupBy("traits").agg(F.count(F.lit(1)).alias("alike")), "traits").drop("traits")
+
+    rare = with_alike(rows).withColumn("no_city", (F.col("alike") < at_least) & F.col("city").isNotNull()).drop("alike")
+    marked = with_alike(rare.withColumn("city", F.when(~F.col("no_city"), F.col("city")))).withColumn("withheld", F.col("alike") < at_least).persist()
     try:
         public = marked.where(~F.col("withheld")).select(*traits, "total_comp")
         report = marked.agg(F.count_if("withheld").alias("withheld"), F.count_if("no_city").alias("lost_city"))
