@@ -62,16 +62,24 @@ def test_reruns_and_other_partitionings_draw_the_same_mix(spark):
     assert all(taken == mixed[i] * size for i, size, _, _, taken in first)
 
 
-def test_inclusion_does_not_depend_on_length(spark):
-    """Short and long documents of a source that is half taken are drawn about equally often."""
-    rows = [(i, "w " * (5 if i % 2 else 50), "ab"[i % 3 == 0]) for i in range(6000)]
+def test_inclusion_odds_fall_with_the_root_of_the_length(spark):
+    """Of a source that is partly taken, documents of 10 and 160 words are drawn with odds of 4 to 1."""
+    rows = [(i, "w " * (10 if i % 2 else 160), "ab"[i % 3 == 0]) for i in range(30_000)]
     drawn = defaultdict(list)
     for r in mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=[1, 3]).collect():
-        if 0 < r.target / r.source_size % 1:
-            drawn[r.target, r.size].append(r.taken / r.size)
-    means = {k: sum(v) / len(v) for k, v in drawn.items()}
-    for (target, size), mean in means.items():
-        assert mean == pytest.approx(means[target, 55 - size], abs=0.06)
+        if r.target / r.source_size % 1:
+            drawn[r.target, r.size].append(r.taken / r.size - r.target // r.source_size)
+    odds = {k: sum(v) / (len(v) - sum(v)) for k, v in drawn.items()}
+    assert odds
+    for target in {t for t, _ in odds}:
+        assert odds[target, 10] / odds[target, 160] == pytest.approx(4, rel=0.15)
+
+
+def test_many_sources_are_joined_to_the_same_effect(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up(6), "doc_id long, text string, source string")
+    few = sorted(map(tuple, mixing.mix_report(docs).collect()))
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    assert sorted(map(tuple, mixing.mix_report(docs).collect())) == few
 
 
 def test_odd_rows(odd_docs, no_docs):

@@ -4,8 +4,8 @@ Texts are equal when they are identical after replacing every run of blanks by
 one space. Rows are first grouped by the length and the hash of the first
 characters of that text, which only moves two numbers per row. Only texts in
 groups of two or more are hashed in full; all others are known to be unique.
-Every grouping is combined before the shuffle, so a text that makes up a third
-of all rows costs no more than any other.
+Every grouping is combined before the shuffle. Joins are not: the rows of one
+text meet its group in one task, unless Spark splits that task for its size.
 
 Defined cases: a NULL text equals an empty one. A NULL id sorts after every
 other id. Rows that repeat an id count like any others. Extra columns pass
@@ -34,7 +34,7 @@ def _suspects(rows: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text that occurs twice or more: text_sha256, keep_id (smallest id), group_size."""
     keyed, groups = _suspects(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
-    full = keyed.join(groups, ["_length", "_head"]).select("_id", F.sha2(one_blank("_text"), 256).alias("text_sha256"))
+    full = keyed.join(groups, ["_length", "_head"]).select("_id", F.coalesce(F.sha2(one_blank("_text"), 256), F.lit("")).alias("text_sha256"))
     return (
         full.groupBy("text_sha256")
         .agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -48,7 +48,9 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The digest is part of the result here, so it is computed while scanning and
     the texts themselves are not shuffled for the last join.
     """
-    digests = docs.select(F.col(id_col), F.sha2(one_blank(text_col), 256).alias("text_sha256"))
+    # Declared never NULL; else the optimizer checks that before the refinement, which hashes every text once more.
+    digest = F.coalesce(F.sha2(one_blank(text_col), 256), F.lit(""))
+    digests = docs.select(F.col(id_col), digest.alias("text_sha256"))
     return digests.join(repeated_texts(docs, id_col, text_col), "text_sha256", "left").select(
         F.col(id_col),
         F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -27,11 +27,11 @@ from wavespark.llm.words import find_words, hash_runs, hash_words, text_chunks
 
 ORDER = 3
 BACKOFF = 0.4
-#: An n-gram is taken for another with odds of about one in 2**SPARE_BITS.
-SPARE_BITS = 18
+#: Bits of an n-gram's key. Shorter ones would mix up the counts of different n-grams.
+KEY_BITS = 64
 
 
-def _grams(part: pa.Array, order: int, cut: np.uint64) -> tuple[np.ndarray, list[np.ndarray]]:
+def _grams(part: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The row of every word, and per order the key of the n-gram that ends there (0 where the row is too short)."""
     words = find_words(part)
     row = np.repeat(np.arange(len(part)), np.diff(words.first))
@@ -39,7 +39,7 @@ def _grams(part: pa.Array, order: int, cut: np.uint64) -> tuple[np.ndarray, list
     for n in range(1, order + 1):
         found = np.zeros(len(hashes), dtype=np.uint64)
         if len(hashes) >= n:
-            runs = (hash_runs(hashes, n) + np.uint64(n)) >> cut
+            runs = hash_runs(hashes, n) + np.uint64(n)
             found[n - 1 :] = np.where(row[n - 1 :] == row[: len(row) - n + 1], np.maximum(runs, np.uint64(1)), np.uint64(0))
         keys.append(found)
     return row, keys
@@ -61,22 +61,20 @@ def _elsewhere(row: np.ndarray, keys: np.ndarray, known: tuple[np.ndarray, np.nd
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
     """One row per input row: the id, n_words, and score, the mean natural logarithm of its words' backoff scores."""
     layout = Layout.of(docs, text_col)
-    bits = layout.key_bits(SPARE_BITS)
-    cut = np.uint64(64 - bits)
     dealt = layout.deal(docs, id_col, text_col)
     corpus_words = float(layout.words)
 
     def count(table: pa.Table) -> pa.Table:
-        found = [k for column in table["text"].chunks for _, part in text_chunks(column) for k in _grams(part, order, cut)[1]]
+        found = [k for column in table["text"].chunks for _, part in text_chunks(column) for k in _grams(part, order)[1]]
         keys, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
-        return layout.messages(table["chunk"][0].as_py(), keys[keys > 0], counts[keys > 0], bits)
+        return layout.messages(table["chunk"][0].as_py(), keys[keys > 0], counts[keys > 0], KEY_BITS)
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
         known = known_totals(counted)
         texts = texts.combine_chunks()
         sums, lengths = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
         for _, part in text_chunks(texts["text"].chunk(0)) if texts.num_rows else ():
-            row, keys = _grams(part, order, cut)
+            row, keys = _grams(part, order)
             if len(row):
                 seen = [_elsewhere(row, k, known) for k in keys]
                 log = np.log(np.maximum(seen[0], 0.5) / corpus_words) + (order - 1) * np.log(backoff)

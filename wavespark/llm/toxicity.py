@@ -36,7 +36,6 @@ FACTORS = 4
 #: A term is kept if its count of toxic documents is this many standard deviations from the average's.
 MIN_DEVIATION = 5.0
 MIN_DOCS = 4
-MAX_TERMS = 4096
 
 _NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)]) | BLANK_BYTES
 
@@ -98,8 +97,7 @@ def train(row: np.ndarray, hashed: np.ndarray, toxic: np.ndarray, steps: int = 3
     term, column = np.unique(hashed, return_inverse=True)
     docs = np.bincount(column)
     deviation = np.abs(np.bincount(column, toxic[row]) - docs * share) / np.sqrt(docs * share * (1 - share))
-    order = np.argsort(-deviation, kind="stable")[:MAX_TERMS]
-    chosen = np.sort(order[(deviation[order] >= MIN_DEVIATION) & (docs[order] >= MIN_DOCS)])
+    chosen = np.flatnonzero((deviation >= MIN_DEVIATION) & (docs >= MIN_DOCS))
     model = FactorizationMachine(
         term[chosen], float(np.log(share / (1 - share))), np.zeros(len(chosen)), np.random.default_rng(seed).normal(0, 0.05, (len(chosen), FACTORS))
     )

@@ -7,8 +7,9 @@ find the windows that occur twice or more:
    Every part of the table counts its own windows, and the parts' sketches are
    added up. A counter is never below the count of any window that falls on it,
    so windows on counters of 1 are known to be unique.
-2. The other windows are grouped by their full 64-bit hash. No repeated window
-   is lost, and one in many millions of millions is taken for another.
+2. The other windows are counted by two independent 64-bit hashes, and are
+   repeated if both say so. No repeated window is lost, and unique ones stay even
+   in the largest corpus.
 
 Windows are judged on the input, so the first copy of a passage goes like all
 others; keep one copy of whole documents by removing exact duplicates before.
@@ -34,18 +35,20 @@ SPARE_BITS = 5
 
 
 def _windows(texts: pa.Array, length: int):
-    """For each run of rows: its first row, where each row's words begin, the start words of all windows, their hashes."""
+    """For each run of rows: its first row, where each row's words begin, the start words of all windows, their hashes
+    as two rows, one of each family."""
     for at, part in text_chunks(texts):
         words = find_words(part)
-        hashes = hash_runs(hash_words(words), length)
+        own = hash_words(words)
+        hashes = np.stack([hash_runs(own, length, family) for family in (0, 1)])
         row = np.repeat(np.arange(len(part)), np.diff(words.first))
-        start = np.flatnonzero(row[: len(hashes)] == row[length - 1 :]) if len(hashes) else np.zeros(0, dtype=np.int64)
-        yield at, words.first, start, hashes[start]
+        start = np.flatnonzero(row[: hashes.shape[1]] == row[length - 1 :]) if hashes.size else np.zeros(0, dtype=np.int64)
+        yield at, words.first, start, hashes[:, start]
 
 
 def _all_hashes(table: pa.Table, length: int) -> np.ndarray:
     found = [h for column in table["text"].chunks for _, _, _, h in _windows(column, length)]
-    return np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+    return np.concatenate([np.zeros((2, 0), dtype=np.uint64), *found], axis=1)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -56,14 +59,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dealt = layout.deal(docs, id_col, text_col)
 
     def sketch(table: pa.Table) -> pa.Table:
-        counters, counts = np.unique(_all_hashes(table, window_words) >> cut, return_counts=True)
+        counters, counts = np.unique(_all_hashes(table, window_words)[0] >> cut, return_counts=True)
         return layout.messages(table["chunk"][0].as_py(), counters, np.minimum(counts, 2), bits)
 
     def suspects(texts: pa.Table, sketched: pa.Table) -> pa.Table:
         if not texts.num_rows or not sketched.num_rows:
             return layout.messages(0, np.zeros(0, dtype=np.uint64), np.zeros(0), 64)
         hashes = _all_hashes(texts, window_words)
-        windows, counts = np.unique(hashes[look_up(hashes >> cut, *known_totals(sketched)) > 1], return_counts=True)
+        windows, counts = np.unique(hashes[:, look_up(hashes[0] >> cut, *known_totals(sketched)) > 1], return_counts=True)
         return layout.messages(texts["chunk"][0].as_py(), windows, np.minimum(counts, 2), 64)
 
     def remove(texts: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -71,7 +74,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         texts = texts.combine_chunks()
         kept, counted, removed = [], [], []
         for at, first, start, hashes in _windows(texts["text"].chunk(0), window_words) if texts.num_rows else ():
-            begin = start[look_up(hashes, *known) > 1]
+            begin = start[(look_up(hashes[0], *known) > 1) & (look_up(hashes[1], *known) > 1)]
             edges = np.zeros(first[-1] + 1, dtype=np.int64)
             np.add.at(edges, begin, 1)
             np.add.at(edges, begin + window_words, -1)

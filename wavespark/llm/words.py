@@ -59,7 +59,8 @@ class _Powers:
 
 
 _BYTE_POWERS = _Powers(_BASE)
-_WORD_POWERS = _Powers(0xD6E8FEB86659FD93)
+#: Two families of hashes for runs of words.
+_WORD_POWERS = _Powers(0xD6E8FEB86659FD93), _Powers(0xA0761D6478BD642F)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,12 +110,12 @@ def hash_words(words: Words) -> np.ndarray:
     return mix((total[words.end] - total[words.start]) * down[words.start])
 
 
-def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of `length` consecutive words; run i starts at word i."""
+def hash_runs(hashes: np.ndarray, length: int, family: int = 0) -> np.ndarray:
+    """A 64-bit hash of each run of `length` consecutive words; run i starts at word i. There are two families, 0 and 1."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    up, down = _WORD_POWERS.upto(len(hashes))
+    up, down = _WORD_POWERS[family].upto(len(hashes))
     total = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * up, out=total[1:])
     return mix((total[length:] - total[:n]) * down[:n])
