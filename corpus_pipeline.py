@@ -4,6 +4,11 @@ Each stage takes the documents that its predecessor kept and returns those it
 keeps, with the same columns; the last returns them encoded. `run` applies the
 stages to the table `documents` and writes every result to the session's shared
 folder before the next stage reads it.
+
+Defined cases, in every stage: NULL texts count as empty ones, which are kept like
+others; very long texts are read whole; rows that repeat an id are documents of
+their own; of equal or nearly equal texts, the one with the smallest id stays, and
+NULL sorts last; an empty table gives an empty one. Other columns pass through.
 """
 
 from __future__ import annotations
