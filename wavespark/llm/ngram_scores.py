@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wavespark.llm.tally import MESSAGE, Layout, known_totals, look_up, totals
+from wavespark.llm.tally import MESSAGE, Layout, look_up, read_in_order, totals_in_order
 from wavespark.llm.words import find_words, hash_runs, hash_words, text_chunks
 
 ORDER = 3
@@ -45,6 +45,13 @@ def _grams(part: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return row, keys
 
 
+def _distinct(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all n-grams of a chunk's texts, sorted, and how often each occurs there."""
+    found = [k for column in texts.chunks for _, part in text_chunks(column) for k in _grams(part, order)[1]]
+    keys, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
+    return keys[keys > 0], counts[keys > 0]
+
+
 def _elsewhere(row: np.ndarray, keys: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How often each n-gram occurs in other documents."""
     order = np.argsort(keys, kind="stable")  # rows ascend, and so stay together within a key
@@ -65,12 +72,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     corpus_words = float(layout.words)
 
     def count(table: pa.Table) -> pa.Table:
-        found = [k for column in table["text"].chunks for _, part in text_chunks(column) for k in _grams(part, order)[1]]
-        keys, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
-        return layout.messages(table["chunk"][0].as_py(), keys[keys > 0], counts[keys > 0], KEY_BITS)
+        return layout.messages(table["chunk"][0].as_py(), *_distinct(table["text"], order), KEY_BITS)
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
-        known = known_totals(counted)
+        keys, total = _distinct(texts["text"], order)[0], read_in_order(counted)
+        known = keys[total > 1], total[total > 1]
         texts = texts.combine_chunks()
         sums, lengths = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
         for _, part in text_chunks(texts["text"].chunk(0)) if texts.num_rows else ():
@@ -92,7 +98,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.table({"id": texts["id"], "n_words": pa.array(n_words), "score": pa.array(means, mask=n_words == 0)})
 
     by_chunk = dealt.groupBy("chunk")
-    counted = totals(by_chunk.applyInArrow(count, MESSAGE))
+    counted = totals_in_order(by_chunk.applyInArrow(count, MESSAGE))
     kind = dealt.schema["id"].dataType.simpleString()
     scored = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(score, f"id {kind}, n_words long, score double")
     return scored.withColumnRenamed("id", id_col)

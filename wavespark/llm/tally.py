@@ -73,7 +73,7 @@ def _table(rows: list[tuple]) -> pa.Table:
         {
             "range": pa.array(columns[0], pa.int64()),
             "chunk": pa.array(columns[1], pa.int64()),
-            "n": pa.array(map(len, columns[2]), pa.int64()),
+            "n": pa.array(map(len, columns[3]), pa.int64()),
             "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in columns[2]], pa.binary()),
             "counts": pa.array([pack(c) for c in columns[3]], pa.binary()),
         }
@@ -111,6 +111,29 @@ def totals(messages: DataFrame) -> DataFrame:
     return messages.groupBy("range").applyInArrow(add_up, MESSAGE)
 
 
+def totals_in_order(messages: DataFrame) -> DataFrame:
+    """Answers to all messages that hold no keys, only the total of each key sent, in the order of the message.
+
+    A chunk that can list its keys once more needs nothing else, and most totals take less than a byte.
+    """
+    none = np.zeros(0, dtype=np.uint64)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sent = list(read_messages(table))
+        _, inverse = np.unique(np.concatenate([k for _, k, _ in sent]), return_inverse=True)
+        total = np.bincount(inverse, np.concatenate([c for _, _, c in sent])).astype(np.uint64)[inverse]
+        ends = np.cumsum([len(k) for _, k, _ in sent])
+        return _table([(table["range"][0].as_py(), chunk, none, own) for (chunk, _, _), own in zip(sent, np.split(total, ends))])
+
+    return messages.groupBy("range").applyInArrow(add_up, MESSAGE)
+
+
+def read_in_order(messages: pa.Table) -> np.ndarray:
+    """The totals of a chunk's keys, in the keys' order."""
+    rows = messages.sort_by("range").select(["n", "counts"]).to_pylist()
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *[unpack(r["counts"], r["n"]) for r in rows]])
+
+
 def look_up(keys: np.ndarray, known: np.ndarray, total: np.ndarray) -> np.ndarray:
     """The total of each key, 0 if it isn't known."""
     if not len(known):
