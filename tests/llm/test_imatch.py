@@ -1,5 +1,10 @@
 import random
+import re
+from collections import Counter
+from struct import pack
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from wavespark.llm import imatch
@@ -43,6 +48,43 @@ def test_half_edited_long_texts_are_nearer_than_strangers(spark):
     assert near["half"].mean() > 2 * near["other"].mean()
 
 
+def signed(x):
+    return x - (1 << 64) if x >> 63 else x
+
+
+def plain_terms(text):
+    return {signed(xxhash.xxh64_intdigest(w, 42)) for w in re.findall(r"[a-z0-9]+", text.lower())}
+
+
+def plain_fingerprint(terms, chosen):
+    """The same subsets, worked out one after the other: at each level the terms whose next bit is 0 go on."""
+    left, found = {t for t in terms if t % imatch.BUCKETS in chosen} or terms, []
+    for level in range(imatch.LEVELS):
+        for number in range(imatch.SLICES):
+            members, digest = sorted(t for t in left if (t >> 24) % imatch.SLICES == number), 42
+            for t in members:
+                digest = xxhash.xxh64_intdigest(pack("<q", t), digest)
+            found.append(f"{signed(digest) % 65535 + 1:04x}" if members else "0000")
+        left = {t for t in left if not t >> (40 + level) & 1}
+    return found
+
+
+def test_fingerprints_and_likeness_agree_with_working_out_every_subset(spark):
+    whole = [*texts(60), "", "?!", "Alone here", "alone; HERE"]
+    terms = [plain_terms(t) for t in whole]
+    docs_with = Counter(bucket for found in terms for bucket in [t % imatch.BUCKETS for t in found])
+    chosen = {b for b, n in docs_with.items() if max(2, 0.001 * len(whole)) <= n <= 0.2 * len(whole)}
+    expected = [plain_fingerprint(t, chosen) for t in terms]
+    docs = spark.createDataFrame([(i, t, whole[i - 1]) for i, t in enumerate(whole)], "doc_id long, text string, other string")
+    bits = imatch.lexicon(docs)
+    prints = docs.select("doc_id", *[imatch.fingerprint(F.col(c), bits).alias(c) for c in ("text", "other")])
+    for r in prints.select("doc_id", "text", imatch.likeness(F.col("text"), F.col("other")).alias("near")).collect():
+        one, other = expected[r.doc_id], expected[r.doc_id - 1]
+        assert r.text == "".join(one)
+        used = [(a, b) for a, b in zip(one, other) if (a, b) != ("0000", "0000")]
+        assert r.near == pytest.approx(sum(a == b for a, b in used) / len(used) if used else 1)
+
+
 def test_only_terms_within_the_band_count(spark):
     rows = [(i, f"everywhere band{i % 10} single{i}") for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

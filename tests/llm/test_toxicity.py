@@ -40,6 +40,23 @@ def test_held_out_accuracy_with_stems_and_pairs(spark):
     assert np.mean((flat >= 0.5) == [bool(r[2]) for r in rows[3000:]]) < np.mean(right)
 
 
+def test_scores_agree_with_adding_up_every_pair_of_terms():
+    """Made-up words with random weights and vectors; words that the model doesn't know count nothing."""
+    rng = np.random.default_rng(3)
+    words = [f"wort{chr(97 + i)}" for i in range(20)]
+    term_of = {w: int(hashed[0]) for w in words for _, hashed in toxicity.terms(pa.array([w]))}
+    known = sorted(words[:15], key=term_of.get)
+    weight, vector = rng.normal(0, 0.5, 15), rng.normal(0, 0.5, (15, toxicity.FACTORS))
+    model = toxicity.FactorizationMachine(np.array([term_of[w] for w in known], dtype=np.uint32), -0.3, weight, vector)
+    texts = ["", words[0], *[" ".join(rng.choice(words, n)) for n in (2, 5, 9, 40)], " ".join(words[15:])]
+    expected = []
+    for text in texts:
+        there = [i for i, w in enumerate(known) if w in text.split()]
+        raw = -0.3 + sum(weight[i] for i in there) + sum(vector[i] @ vector[j] for i in there for j in there if i < j)
+        expected.append(1 / (1 + np.exp(-raw)))
+    assert model.score(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_sample_is_bounded_and_the_model_repeats(spark):
     rows = made_up(800, 2)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")

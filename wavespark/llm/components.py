@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavespark.llm.frames import stored
+from wavespark.llm.groups import join_groups, part, parts_met
 
 
 def _smallest(links: DataFrame, also_self: bool) -> DataFrame:
-    """For each node a, the smallest of its neighbours b (and itself)."""
+    """For each node a, the smallest of its neighbours b (and itself), and the parts of its links."""
     smallest = F.min("b")
-    return links.groupBy("a").agg((F.least(smallest, F.col("a")) if also_self else smallest).alias("m"))
+    return links.groupBy("a").agg((F.least(smallest, F.col("a")) if also_self else smallest).alias("m"), parts_met())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,15 +32,16 @@ def components(links: DataFrame) -> DataFrame:
     )
     digest = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).select("*", part("b"))
         large = (
-            both.join(_smallest(both, also_self=True), "a")
+            join_groups(both, _smallest(both, also_self=True), ["a"])
             .where("b > a")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .distinct()
+            .select("*", part("b"))
         )
         low = _smallest(large, also_self=False)
-        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(low.select("a", F.col("m").alias("b")))
+        small = join_groups(large, low, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b")).union(low.select("a", F.col("m").alias("b")))
         links = stored(small.where("a != b").distinct())
         now = tuple(links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first())
         if now == digest:

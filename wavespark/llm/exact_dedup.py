@@ -4,8 +4,8 @@ Texts are equal when they are identical after replacing every run of blanks by
 one space. Rows are first grouped by the length and the hash of the first
 characters of that text, which only moves two numbers per row. Only texts in
 groups of two or more are hashed in full; all others are known to be unique.
-Every grouping is combined before the shuffle. Joins are not: the rows of one
-text meet its group in one task, unless Spark splits that task for its size.
+Every grouping is combined before the shuffle, and joins spread the rows of a
+text that occurs very often over many tasks.
 
 Defined cases: a NULL text equals an empty one. A NULL id sorts after every
 other id. Rows that repeat an id count like any others. Extra columns pass
@@ -18,26 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavespark.llm.frames import one_blank
+from wavespark.llm.groups import join_groups, part, parts_met
 
 #: Characters covered by the second step's hash.
 HEAD_CHARS = 256
 
 
 def _suspects(rows: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
-    """The rows with their length and head hash, and the (length, head) groups with two rows or more."""
+    """The rows with their length and head hash, and the (length, head) groups with two rows or more. `rows` has _part."""
     body = one_blank(text)
     keyed = rows.withColumn("_length", F.length(body)).withColumn("_head", F.xxhash64(F.substring(body, 1, HEAD_CHARS)))
-    groups = keyed.groupBy("_length", "_head").agg(F.count("*").alias("_rows"))
-    return keyed, groups.where("_rows > 1").select("_length", "_head", F.lit(True).alias("_suspect"))
+    groups = keyed.groupBy("_length", "_head").agg(F.count("*").alias("_rows"), parts_met())
+    return keyed, groups.where("_rows > 1").select("_length", "_head", "_parts", F.lit(True).alias("_suspect"))
 
 
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per text that occurs twice or more: text_sha256, keep_id (smallest id), group_size."""
-    keyed, groups = _suspects(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
-    full = keyed.join(groups, ["_length", "_head"]).select("_id", F.coalesce(F.sha2(one_blank("_text"), 256), F.lit("")).alias("text_sha256"))
+    """One row per text that occurs twice or more: text_sha256, keep_id (smallest id), group_size, and the rows' _parts."""
+    keyed, groups = _suspects(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), part(id_col)), "_text")
+    full = join_groups(keyed, groups, ["_length", "_head"]).select("_id", "_part", F.coalesce(F.sha2(one_blank("_text"), 256), F.lit("")).alias("text_sha256"))
     return (
         full.groupBy("text_sha256")
-        .agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"), parts_met())
         .where("group_size > 1")
     )
 
@@ -50,8 +51,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     # Declared never NULL; else the optimizer checks that before the refinement, which hashes every text once more.
     digest = F.coalesce(F.sha2(one_blank(text_col), 256), F.lit(""))
-    digests = docs.select(F.col(id_col), digest.alias("text_sha256"))
-    return digests.join(repeated_texts(docs, id_col, text_col), "text_sha256", "left").select(
+    digests = docs.select(F.col(id_col), digest.alias("text_sha256"), part(id_col))
+    return join_groups(digests, repeated_texts(docs, id_col, text_col), ["text_sha256"], "left").select(
         F.col(id_col),
         F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -63,8 +64,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One whole row per text, that with the smallest id; the columns of the input."""
     text = f"row.`{text_col}`"
-    keyed, groups = _suspects(docs.select(F.struct("*").alias("row")), text)
-    marked = keyed.join(groups, ["_length", "_head"], "left")
+    keyed, groups = _suspects(docs.select(F.struct("*").alias("row"), part(id_col)), text)
+    marked = join_groups(keyed, groups, ["_length", "_head"], "left")
     # Rows that tie on the id are told apart by their content, so that reruns keep the same row.
     name = F.col(f"row.`{id_col}`")
     first = F.struct(name.isNull(), name, F.xxhash64("row.*"))

@@ -7,8 +7,9 @@ for, the texts that contain it. Intersecting those lists leaves few candidates
 for the expensive expressions. A rule without mandatory trigrams is tried on
 every text.
 
-Texts are indexed by a hash, so copies are listed once; a clash of hashes only
-adds a candidate. Spans are half-open and count code points.
+Texts are indexed by a hash, so copies are listed together; a clash of hashes only
+adds a candidate. Copies of one text are dealt into parts by their id, and each part
+has its own entry, so that a text that occurs very often spreads over many tasks. Spans are half-open and count code points.
 
 Defined cases: a NULL text has no spans. Rows are never merged or dropped,
 whatever their ids. Extra columns pass through; columns named like a result
@@ -25,6 +26,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavespark.llm.groups import part
+
 
 class Rule(NamedTuple):
     """Matches of `pattern` count if their group `group` has `least` characters or more."""
@@ -127,11 +130,11 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     return F.aggregate(lengths, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, id_col: str = "doc_id") -> DataFrame:
     """The input with `secrets`: an array of (start, rule, end), by start, then rule; rules count from 0 as given."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("secrets", text_col)])
-    keyed = docs.select(others.alias("_row"), text.alias("_text"), F.xxhash64(text).alias("_key"))
+    keyed = docs.select(others.alias("_row"), text.alias("_text"), F.xxhash64(text, part(id_col)).alias("_key"))
     found = keyed.join(candidates(keyed.select("_key", "_text"), rules), "_key", "left")
     none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
     spans = []

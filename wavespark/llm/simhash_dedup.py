@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from wavespark.llm.components import components
 from wavespark.llm.frames import stored
+from wavespark.llm.groups import join_groups, part, parts_met
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -267,14 +268,14 @@ def near_duplicate_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """One row per input row: the id, fingerprint (16 hex digits) and component_id, the smallest id reachable over links."""
-    marked = stored(fingerprints(docs, id_col, text_col, shingle_words))
-    groups = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep")))
+    marked = stored(fingerprints(docs, id_col, text_col, shingle_words)).select("id", "fp", part("id"))
+    groups = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep"), parts_met()))
     # An id that occurs with several fingerprints ties them together.
     several = marked.groupBy("id").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high").select("id")
     same_id = marked.join(several, "id").join(groups, "fp").select(F.col("id").alias("a"), F.col("rep").alias("b"))
     found = components(fingerprint_links(groups, max_bits).union(same_id))
-    by_fp = groups.join(found, groups["rep"] == found["node"], "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    return marked.join(by_fp, "fp", "left").select(
+    by_fp = groups.join(found, groups["rep"] == found["node"], "left").select("fp", "_parts", F.coalesce("component", "rep").alias("component_id"))
+    return join_groups(marked, by_fp, ["fp"], "left").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"),
