@@ -602,7 +602,8 @@ def response_history(spark: SparkSession, root: str) -> DataFrame:
     answers = [c for c in h.columns if c not in ("response_id", "wave", "received_at")]
     by_time = Window.partitionBy("wave", "response_id").orderBy("received_at")
     before = F.lag(F.struct(*answers)).over(by_time)
-    v = _versions(h).select(
+    # All versions of a response come together once, for repeats to collapse and for the periods.
+    v = _versions(h.repartition("wave", "response_id")).select(
         "*",
         F.row_number().over(by_time).alias("version_no"),
         F.lead("received_at").over(by_time).alias("valid_to"),
