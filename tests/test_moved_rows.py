@@ -1,6 +1,8 @@
 """Jobs move and keep no more than they need."""
 
-from wavespark.plans import survey
+from wavespark.plans import survey, uploads
+from wavespark.sources.tables import read_table
+from wavespark.sources.versioned import VersionedTable
 
 
 def _plan(df):
@@ -9,3 +11,12 @@ def _plan(df):
 
 def test_history_brings_versions_together_once(spark, data_root):
     assert _plan(survey.response_history(spark, f"{data_root}/odd")).count("Exchange") == 1
+
+
+def test_wave_table_starts_without_seeking_the_newest_versions(spark, data_root, scratch):
+    wave = read_table(spark, f"{data_root}/odd", "survey_2020")
+    table = VersionedTable(spark, f"{scratch}/wave")
+    uploads.seed_wave(table, wave)
+    uploads.seed_wave(table, wave)
+    assert table.read(uploads.WAVE_TABLE_SCHEMA).count() == wave.count()
+    assert uploads.merged_wave(table).count() == wave.select("response_id").distinct().count()

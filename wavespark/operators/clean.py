@@ -94,6 +94,20 @@ def clean_responses(h: DataFrame, size_rules: list[tuple[str, str]], keep_raw: b
     return clean_columns(h, size_rules, keep_raw).where(keep_rule())
 
 
+def clean_newest(
+    h: DataFrame, size_rules: list[tuple[str, str]], order: str | Column = "received_at", also: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each response once, cleaned, in its newest version by `order`; without a row if that version fails the rules.
+
+    Answers are typed before versions meet, and those of failing versions left out, so that less has to be moved.
+    """
+    typed = clean_columns(h, size_rules, also=also).drop("tech_canonical")
+    answers = F.struct(*[c for c in typed.columns if c != "response_id"])
+    newest = typed.groupBy("response_id").agg(F.max_by(F.when(keep_rule(), answers), order).alias("_newest"))
+    rows = newest.where(F.col("_newest").isNotNull()).select("response_id", "_newest.*")
+    return rows.withColumn("tech_canonical", F.col("tech")).select(*CLEAN_COLUMNS, *also)
+
+
 def drop_outliers(h: DataFrame, columns=("salary", "total_comp"), limit: float = PAY_LIMIT) -> DataFrame:
     """Keep rows whose columns are all present and at most `limit` (NULL and NaN go)."""
     cond = F.lit(True)

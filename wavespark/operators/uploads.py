@@ -164,10 +164,10 @@ def upload_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def candidate_order() -> Column:
-    """Newest version_at first; ties go to uploads, then to the later upload_id and line_no."""
+def candidate_order(version: str = "version_at") -> Column:
+    """Newest version first; ties go to uploads, then to the later upload_id and line_no."""
     return F.struct(
-        F.col("version_at"),
+        F.col(version),
         F.when(F.col("source") == "upload", 1).otherwise(0),
         F.coalesce(F.col("upload_id"), F.lit(-(2**63)).cast("bigint")),
         F.coalesce(F.col("line_no"), F.lit(-1)),

@@ -205,8 +205,7 @@ def clean_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_latest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned responses, each once in its newest version, dropped if that version fails (published)."""
-    latest = latest_versions(I.harmonized(spark, root), count_versions=None)
-    c = C.clean_responses(latest, I.rules(spark, root, "company_size"))
+    c = C.clean_newest(I.harmonized(spark, root), I.rules(spark, root, "company_size"))
     return publish_table(spark, "clean_latest_responses", root, {"table": c}).read(c.schema)
 
 

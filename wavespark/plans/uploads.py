@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavespark.operators import uploads as U
-from wavespark.operators.clean import clean_columns, clean_responses, keep_rule
-from wavespark.operators.dedup import latest_versions
+from wavespark.operators.clean import clean_newest, clean_responses
 from wavespark.operators.features import prepare_model_table
 from wavespark.operators.harmonize import WAVE_LAYOUTS, harmonize_wave
 from wavespark.operators.models import positive_probability
 from wavespark.plans import inputs as I
 from wavespark.plans.modeling import load_high_pay
 from wavespark.plans.publish import publish_with_csv
-from wavespark.plans.upsert import append_newest, read_newest
+from wavespark.plans.upsert import append_newest, append_rows, read_newest
 from wavespark.sources.tables import read_table
 from wavespark.sources.versioned import VersionedTable
 from wavespark.sources.workspace import job_dir, run_dir
@@ -79,8 +78,8 @@ def csv_infer_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_wave(table: VersionedTable, wave: DataFrame) -> None:
-    """Start the wave table from the exported wave, once."""
-    append_newest(table, U.survey_candidates(wave), WAVE_TABLE_SCHEMA, "response_id", U.candidate_order, tag="seed")
+    """Start the wave table from the exported wave, once. Reading picks the newest versions, so they aren't sought here."""
+    append_rows(table, U.survey_candidates(wave), WAVE_TABLE_SCHEMA, tag="seed")
 
 
 def add_uploads(table: VersionedTable, parsed: DataFrame, tag: str | None = None) -> None:
@@ -93,24 +92,31 @@ def merged_wave(table: VersionedTable) -> DataFrame:
     return read_newest(table, WAVE_TABLE_SCHEMA, "response_id", U.candidate_order).select(*U.MERGED_COLUMNS)
 
 
-def merge_uploads_into_wave(spark: SparkSession, root: str) -> DataFrame:
-    """The 2020 wave with every response in its newest version, uploads included."""
+def wave_with_uploads(spark: SparkSession, root: str) -> VersionedTable:
+    """The wave table of 2020 with the late uploads added; malformed lines are quarantined."""
     work = run_dir(spark, "merge_uploads_into_wave")
     parsed = ingest_lines(spark, read_table(spark, root, "upload_lines"), VersionedTable(spark, f"{work}/ingest"))
     wave = read_table(spark, root, "survey_2020")
     table = VersionedTable(spark, f"{work}/wave_2020")
     seed_wave(table, wave)
     add_uploads(table, parsed)
-    return merged_wave(table)
+    return table
+
+
+def merge_uploads_into_wave(spark: SparkSession, root: str) -> DataFrame:
+    """The 2020 wave with every response in its newest version, uploads included."""
+    return merged_wave(wave_with_uploads(spark, root))
 
 
 def refresh_with_late_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Each response once, in its newest version with late uploads merged in, cleaned and published with its CSV export."""
-    merged = merge_uploads_into_wave(spark, root).withColumnRenamed("version_at", "received_at")
-    earlier = latest_versions(I.harmonized(spark, root, (2018, 2019)), count_versions=None)
-    newest = earlier.withColumn("source", F.lit("survey")).unionByName(harmonize_wave(merged, WAVE_LAYOUTS[2020], also=("source",)))
-    typed = clean_columns(newest, I.rules(spark, root, "company_size"), also=("source",))
-    return publish_with_csv(typed.where(keep_rule()), VersionedTable(spark, job_dir(spark, "refresh_with_late_uploads", root)))
+    rules = I.rules(spark, root, "company_size")
+    candidates = wave_with_uploads(spark, root).read(WAVE_TABLE_SCHEMA).withColumnRenamed("version_at", "received_at")
+    order = ("source", "upload_id", "line_no")
+    merged = clean_newest(harmonize_wave(candidates, WAVE_LAYOUTS[2020], also=order), rules, U.candidate_order("received_at"), also=order)
+    earlier = clean_newest(I.harmonized(spark, root, (2018, 2019)), rules).withColumn("source", F.lit("survey"))
+    newest = earlier.unionByName(merged.drop("upload_id", "line_no"))
+    return publish_with_csv(newest, VersionedTable(spark, job_dir(spark, "refresh_with_late_uploads", root)))
 
 
 def score_uploads(spark: SparkSession, root: str, merged: DataFrame) -> DataFrame:

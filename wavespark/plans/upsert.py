@@ -1,7 +1,7 @@
 """Keep a table holding the newest version of every key, fed batch by batch.
 
 A batch appends its own newest rows as one part, so it writes in proportion to
-its own size. Reading picks the newest row per key over all parts (one grouped
+its own size. A table can start from rows in any number of versions. Reading picks the newest row per key over all parts (one grouped
 `max_by`, combined map-side). `compact` rewrites the parts as a single one and
 belongs in a job of its own, run as often as reading many parts costs too much.
 """
@@ -19,6 +19,14 @@ from wavespark.operators.dedup import latest_versions
 from wavespark.sources.versioned import VersionedTable
 
 
+def append_rows(table: VersionedTable, batch: DataFrame, schema: T.StructType, tag: str | None = None) -> bool:
+    """Append `batch` as it is; returns False when `tag` was already appended."""
+    if tag is not None and table.has_tag(tag):
+        return False
+    table.commit({tag or uuid.uuid4().hex: batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])}, tag)
+    return True
+
+
 def append_newest(
     table: VersionedTable, batch: DataFrame, schema: T.StructType, key: str, order: Callable[[], Column], tag: str | None = None
 ) -> bool:
