@@ -1,22 +1,45 @@
 """Jobs move and keep no more than they need."""
 
-from wavespark.plans import survey, uploads
+import datetime
+
+from pyspark.sql import functions as F
+
+from wavespark.operators import features as FE
+from wavespark.operators.clean import clean_columns, keep_rule
+from wavespark.operators.harmonize import harmonize_waves
+from wavespark.operators.running import running_totals
+from wavespark.plans import insights, modeling, survey, uploads
 from wavespark.sources.tables import read_table
 from wavespark.sources.versioned import VersionedTable
 
+from .small_survey import write_survey
+
+# Made up: twenty responses, the first of which was edited once.
+PAID = [{"response_id": i, "salary": 40_000.0 + 5_000 * i, "level": "Senior" if i % 2 else "Junior"} for i in range(20)]
+WAVES = {2020: [*PAID, PAID[0] | {"received_at": datetime.datetime(2021, 1, 2), "salary": 1.0}]}
+
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_brings_versions_together_once(spark, data_root):
-    assert _plan(survey.response_history(spark, f"{data_root}/odd")).count("Exchange") == 1
+def test_history_brings_versions_together_once(spark, scratch):
+    history = survey.response_history(spark, write_survey(spark, scratch, WAVES))
+    assert _plan(history).count("Exchange") == 1
+    assert history.count() == 21
 
 
-def test_wave_table_starts_without_seeking_the_newest_versions(spark, data_root, scratch):
-    wave = read_table(spark, f"{data_root}/odd", "survey_2020")
+def test_wave_table_starts_without_seeking_the_newest_versions(spark, scratch):
+    wave = read_table(spark, write_survey(spark, scratch, WAVES), "survey_2020")
     table = VersionedTable(spark, f"{scratch}/wave")
     uploads.seed_wave(table, wave)
     uploads.seed_wave(table, wave)
-    assert table.read(uploads.WAVE_TABLE_SCHEMA).count() == wave.count()
-    assert uploads.merged_wave(table).count() == wave.select("response_id").distinct().count()
+    assert table.read(uploads.WAVE_TABLE_SCHEMA).count() == 21
+    merged = {r["response_id"]: r["salary"] for r in uploads.merged_wave(table).collect()}
+    assert len(merged) == 20 and merged[0] == 1.0
+
+
+def test_running_totals_use_all_shuffle_partitions(spark):
+    counted = spark.range(1000).select((F.col("id") % 50).alias("g"), F.col("id").alias("v"), F.lit(1).alias("c"))
+    totals = running_totals(counted, "g", "v", ["c"])
+    assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

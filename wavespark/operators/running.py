@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from wavespark.sources.workspace import run_dir
 
 
+def many_tasks(df: DataFrame, *by: str) -> DataFrame:
+    """Rows dealt out over all shuffle partitions, which Spark then doesn't merge into fewer."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def running_totals(counted: DataFrame, group: str, value: str, counts: list[str]) -> DataFrame:
     """Add to every row of a group, in ascending order of `value`, what its counts add up to.
 
@@ -36,7 +41,8 @@ def running_totals(counted: DataFrame, group: str, value: str, counts: list[str]
         *[F.sum(c).over(of_group).alias(f"total_{c}") for c in counts],
     )
     within = Window.partitionBy("_group", "_part").orderBy("_value")
-    return rows.join(parts, ["_group", "_part"]).select(
+    # Sorted groups shrink so well on their way that Spark would merge far more of them into a task than fit in memory.
+    return many_tasks(rows, "_group", "_part").join(parts, ["_group", "_part"]).select(
         F.col("_group").alias(group),
         F.col("_value").alias(value),
         F.coalesce(F.lead("_value").over(within), "_after").alias("next"),

@@ -16,7 +16,7 @@ from wavespark.operators.changes import apply_changes, table_changes
 from wavespark.operators.dedup import latest_versions
 from wavespark.operators.features import prepare_model_table
 from wavespark.operators.harmonize import WAVE_LAYOUTS
-from wavespark.operators.running import at_rank, group_medians, running_totals
+from wavespark.operators.running import at_rank, group_medians, many_tasks, running_totals
 from wavespark.operators.spelling import misspellings
 from wavespark.plans import inputs as I
 from wavespark.plans.survey import canonical_tech, city_key, clean_latest_responses, publish_table
@@ -98,7 +98,8 @@ def publish_pay_cube(spark: SparkSession, root: str) -> DataFrame:
     cells = _pay_cells(spark, root, clean_latest_responses(spark, root))
     subsets = [tuple(c for i, c in enumerate(CUBE) if bits >> i & 1) for bits in range(1 << len(CUBE))]
     groups = F.explode(F.array(*[_part(["grouped_by"], CUBE, kept, ",".join(kept)) for kept in subsets]))
-    counted = cells.select(groups.alias("part"), "total_comp", "c").groupBy("part", "total_comp").agg(F.sum("c").alias("c"))
+    # Every cell becomes one row per subset, so a task gets few of them.
+    counted = many_tasks(cells).select(groups.alias("part"), "total_comp", "c").groupBy("part", "total_comp").agg(F.sum("c").alias("c"))
     quartiles = at_rank(running_totals(counted, "part", "total_comp", ["c"]), "part", "total_comp", "c", {"p25": 1, "median": 2, "p75": 3})
     cube = quartiles.where(F.col("n") >= PUBLIC).select(
         "part.grouped_by", "part.wave", "part.level", "part.company_type", "part.city", F.col("n").alias("responses"), "p25", "median", "p75"
