@@ -43,3 +43,9 @@ def test_running_totals_use_all_shuffle_partitions(spark):
     counted = spark.range(1000).select((F.col("id") % 50).alias("g"), F.col("id").alias("v"), F.lit(1).alias("c"))
     totals = running_totals(counted, "g", "v", ["c"])
     assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_peers_are_chosen_without_looking_at_pay(spark, scratch):
+    plan = _plan(insights.locate_pay_among_peers(spark, write_survey(spark, scratch, WAVES)))
+    chosen = [line for line in plan.splitlines() if "min_by(" in line]
+    assert chosen and not any("position" in line for line in chosen)

@@ -114,16 +114,19 @@ PEERS = {"company_type": ("wave", "level", "city", "company_type"), "city": ("wa
 def locate_pay_among_peers(spark: SparkSession, root: str) -> DataFrame:
     """Where every response's total pay stands among the closest comparable responses of which there are enough."""
     rows = clean_latest_responses(spark, root)
-    cells = _pay_cells(spark, root, rows)
+    cells = _pay_cells(spark, root, rows).withColumn("kind", F.struct(*CUBE))
     groups = F.array(*[F.struct(F.lit(i).alias("distance"), _part(["peers"], CUBE, kept, name).alias("part")) for i, (name, kept) in enumerate(PEERS.items())])
     cell = F.struct("wave", "level", F.col("typed_type").alias("company_type"), F.col("typed_city").alias("city"), "total_comp")
-    placed = cells.select(cell.alias("cell"), F.explode(groups).alias("g"), "total_comp", "c").select("cell", "g.*", "total_comp", "c")
-    totals = running_totals(placed.groupBy("part", "total_comp").agg(F.sum("c").alias("c")), "part", "total_comp", ["c"])
+    # The peers follow from how many there are, whatever the pay: they are chosen once per kind of response.
+    kinds = cells.groupBy("kind").agg(F.sum("c").alias("c")).select("kind", "c", "kind.*").select("kind", "c", F.explode(groups).alias("g")).select("kind", "c", "g.*")
+    enough = kinds.groupBy("part").agg(F.sum("c").alias("n")).where((F.col("n") >= ENOUGH) | (F.col("part.peers") == "wave"))
+    closest = kinds.join(enough, "part").groupBy("kind").agg(F.min_by("part", "distance").alias("part"))
+    placed = cells.select(F.explode(groups).alias("g"), "total_comp", "c").groupBy("g.part", "total_comp").agg(F.sum("c").alias("c"))
+    totals = running_totals(placed.join(enough.select("part"), "part"), "part", "total_comp", ["c"])
     position = (F.col("upto_c") - F.col("c") / 2) / F.col("total_c")
-    enough = totals.where((F.col("total_c") >= ENOUGH) | (F.col("part.peers") == "wave")).select("part", "total_comp", "total_c", position.alias("position"))
-    closest = placed.drop("c").join(enough, ["part", "total_comp"]).groupBy("cell").agg(F.min_by(F.struct("part", "total_c", "position"), "distance").alias("p"))
+    places = totals.select("part", "total_comp", "total_c", position.alias("position"))
     medians = at_rank(totals, "part", "total_comp", "c", {"median": 2}).select("part", "median")
-    found = closest.select("cell", "p.*").join(medians, "part")
+    found = cells.select(cell.alias("cell"), "kind", "total_comp").join(closest, "kind").join(places, ["part", "total_comp"]).drop("total_comp").join(medians, "part")
     keyed = rows.select("response_id", F.struct("wave", "level", "company_type", "city", "total_comp").alias("cell"))
     return keyed.join(found, "cell").select(
         "response_id", "cell.wave", "cell.total_comp", "part.peers", F.col("total_c").alias("responses"), "median", "position"
