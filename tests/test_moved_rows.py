@@ -49,3 +49,10 @@ def test_peers_are_chosen_without_looking_at_pay(spark, scratch):
     plan = _plan(insights.locate_pay_among_peers(spark, write_survey(spark, scratch, WAVES)))
     chosen = [line for line in plan.splitlines() if "min_by(" in line]
     assert chosen and not any("position" in line for line in chosen)
+
+
+def test_the_row_filter_reads_experience_once(spark, scratch):
+    wave = read_table(spark, write_survey(spark, scratch, WAVES), "survey_2020")
+    kept = clean_columns(harmonize_waves({2020: wave}), []).where(keep_rule()).select("response_id")
+    condition = next(line for line in _plan(kept).splitlines() if "Filter" in line and "RLIKE" in line)
+    assert condition.count("RLIKE(trim(experience_raw") == 1

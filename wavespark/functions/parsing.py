@@ -40,7 +40,7 @@ def truncate_int(c: Column | str) -> Column:
 
 def text_to_int(c: Column | str) -> Column:
     """Decimal text truncated toward zero: '2.5' -> 2, '28.0' -> 28, '2,5' -> NULL."""
-    return truncate_int(decimal_text(c))
+    return decimal_text(c).try_cast("int")
 
 
 def nan_to_null(c: Column | str) -> Column:

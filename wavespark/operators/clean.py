@@ -78,14 +78,14 @@ def clean_columns(h: DataFrame, size_rules: list[tuple[str, str]], keep_raw: boo
 
 
 def keep_rule() -> Column:
-    """The row filter of the cleaning: known gender, present and capped pay and experience."""
+    """The row filter of the cleaning: known gender, present and capped pay and experience.
+
+    NULL is never within a limit. Each column stands here once, because a filter parses its text anew wherever it stands.
+    """
     return (
         F.col("is_male").isNotNull()
-        & F.col("salary").isNotNull()
         & (F.col("salary") <= PAY_LIMIT)
-        & F.col("total_comp").isNotNull()
         & (F.col("total_comp") <= PAY_LIMIT)
-        & F.col("experience").isNotNull()
         & (F.col("experience") <= EXPERIENCE_LIMIT)
     )
 
