@@ -56,3 +56,9 @@ def test_the_row_filter_reads_experience_once(spark, scratch):
     kept = clean_columns(harmonize_waves({2020: wave}), []).where(keep_rule()).select("response_id")
     condition = next(line for line in _plan(kept).splitlines() if "Filter" in line and "RLIKE" in line)
     assert condition.count("RLIKE(trim(experience_raw") == 1
+
+
+def test_kept_features_are_narrow(spark, scratch):
+    task = modeling.fit_task(spark, write_survey(spark, scratch, WAVES), FE.HIGH_PAY_FEATURES)
+    assert task.features.columns == [*modeling.KEYS, "sal_high", "scaled_features"]
+    task.release()
