@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavespark.operators.sieve import sieve
+
+
+def in_one_only(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Values of the columns that only one of the tables has. Neither has any twice."""
+    both = before.select(*columns).unionByName(after.select(*columns))
+    return both.groupBy(*columns).agg(F.count("*").alias("_n")).where(F.col("_n") == 1).select(*columns)
+
 
 def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key whose row was added, removed or changed: the keys, change, changed, and the values after.
@@ -23,7 +31,7 @@ def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The table after the changes. Applying them again alters nothing."""
-    return table.join(changes, keys, "left_anti").select(*table.columns).unionByName(
-        changes.where(F.col("change") != "removed").select(*table.columns)
-    )
+    """The table after the changes. Applying them again alters nothing. Rows without changes aren't moved."""
+    touched, others = sieve(table, changes, keys)
+    kept = others.unionByName(touched.join(changes, keys, "left_anti").select(*table.columns))
+    return kept.unionByName(changes.where(F.col("change") != "removed").select(*table.columns))

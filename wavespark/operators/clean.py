@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from wavespark.functions.parsing import day_first_date, gender_flag, text_to_int, truncate_int
 from wavespark.functions.recode import whole_value_recode
+from wavespark.operators.sieve import sieve
 
 # Upper limits of the outlier rules; a value exactly at the limit is kept.
 PAY_LIMIT = 500_000.0
@@ -99,13 +100,17 @@ def clean_newest(
 ) -> DataFrame:
     """Each response once, cleaned, in its newest version by `order`; without a row if that version fails the rules.
 
+    Only responses with several versions are moved; one that stands alone is its newest version wherever it is.
     Answers are typed before versions meet, and those of failing versions left out, so that less has to be moved.
     """
-    typed = clean_columns(h, size_rules, also=also).drop("tech_canonical")
+    several = h.groupBy("response_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    edited, single = sieve(h, several, ["response_id"])
+    typed = clean_columns(edited, size_rules, also=also).drop("tech_canonical")
     answers = F.struct(*[c for c in typed.columns if c != "response_id"])
     newest = typed.groupBy("response_id").agg(F.max_by(F.when(keep_rule(), answers), order).alias("_newest"))
     rows = newest.where(F.col("_newest").isNotNull()).select("response_id", "_newest.*")
-    return rows.withColumn("tech_canonical", F.col("tech")).select(*CLEAN_COLUMNS, *also)
+    rows = rows.withColumn("tech_canonical", F.col("tech")).select(*CLEAN_COLUMNS, *also)
+    return clean_columns(single, size_rules, also=also).where(keep_rule()).unionByName(rows)
 
 
 def drop_outliers(h: DataFrame, columns=("salary", "total_comp"), limit: float = PAY_LIMIT) -> DataFrame:

@@ -12,11 +12,12 @@ from wavespark.functions.parsing import md5_bucket, truncate_int
 from wavespark.functions.recode import whole_value_recode
 from wavespark.operators import clean as C
 from wavespark.operators import pay_analysis as PA
-from wavespark.operators.changes import apply_changes, table_changes
+from wavespark.operators.changes import apply_changes, in_one_only, table_changes
 from wavespark.operators.dedup import latest_versions
 from wavespark.operators.features import prepare_model_table
 from wavespark.operators.harmonize import WAVE_LAYOUTS
 from wavespark.operators.running import at_rank, group_medians, many_tasks, running_totals
+from wavespark.operators.sieve import sieve
 from wavespark.operators.spelling import misspellings
 from wavespark.plans import inputs as I
 from wavespark.plans.survey import canonical_tech, city_key, clean_latest_responses, publish_table
@@ -250,12 +251,21 @@ RESPONSE = ["wave", "response_id"]
 def publish_refresh_changes(spark: SparkSession, root: str) -> DataFrame:
     """What late uploads change in the published table: responses added, removed and changed.
 
-    The changes are written as a table of their own and applied to the published one, so readers need only them.
+    The changes are written as a table of their own and applied to the published one, so readers need only them. Each
+    wave is a part of the published table, and only waves with changes are written again.
     """
     before = clean_latest_responses(spark, root)
     published = VersionedTable(spark, job_dir(spark, "published_responses", root))
-    published.commit({"table": before})
-    changes = table_changes(before, refresh_with_late_uploads(spark, root).drop("source"), RESPONSE)
+    published.commit({str(year): before.where(F.col("wave") == year) for year in I.YEARS}, drop=[*published.paths()])
+    refreshed = refresh_with_late_uploads(spark, root)
+    # A version from the export has the same answers before and after, so responses that keep theirs needn't be compared.
+    version = [*RESPONSE, "received_at", "source"]
+    replaced = in_one_only(before.withColumn("source", F.lit("survey")), refreshed, version)
+    old, new = (sieve(rows, replaced, RESPONSE)[0] for rows in (before, refreshed.drop("source")))
+    changes = table_changes(old, new, RESPONSE)
     changes = publish_table(spark, "publish_refresh_changes", root, {"table": changes}).read(changes.schema)
-    published.commit({"table": apply_changes(published.read(before.schema), changes, RESPONSE)})
+    waves = [r.wave for r in changes.select("wave").distinct().collect()]
+    published.commit({
+        str(year): apply_changes(published.read(before.schema, [str(year)]), changes.where(F.col("wave") == year), RESPONSE) for year in waves
+    })
     return changes

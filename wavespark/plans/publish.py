@@ -14,7 +14,7 @@ from wavespark.operators.clean import CLEAN_COLUMNS, clean_responses
 from wavespark.operators.harmonize import UNIFIED_COLUMNS, harmonize_waves
 from wavespark.plans import inputs as I
 from wavespark.sources.csv_io import read_csv, write_csv
-from wavespark.sources.versioned import VersionedTable
+from wavespark.sources.versioned import CODEC, VersionedTable
 from wavespark.sources.workspace import job_dir, run_dir
 
 _TYPES = {
@@ -57,7 +57,7 @@ def publish_cleaned(spark: SparkSession, waves: dict[int, DataFrame], size_rules
 def publish_with_csv(df: DataFrame, target: VersionedTable) -> DataFrame:
     """Write df once as parquet, export that as CSV, and switch to both together."""
     table_path, csv_path = target.new_path("table"), target.new_path("csv")
-    df.write.parquet(table_path)
+    df.write.parquet(table_path, compression=CODEC)
     written = df.sparkSession.read.schema(df.schema).parquet(table_path)
     write_csv(written, csv_path)
     target.register_many({"table": (table_path, "parquet"), "csv": (csv_path, "csv")})

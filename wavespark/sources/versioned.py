@@ -38,6 +38,10 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+#: Tables are written once and kept, so they are packed more tightly than by default.
+CODEC = "zstd"
+
+
 class VersionedTable:
     """A versioned table with one writer at a time."""
 
@@ -75,7 +79,7 @@ class VersionedTable:
         written = {}
         for name, df in parts.items():
             path = self.new_path(name)
-            df.write.parquet(path)
+            df.write.parquet(path, compression=CODEC)
             written[name] = (path, "parquet")
         self.register_many(written, tag, drop)
 
